@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from bargrade.functions.columns import false_if_null
 
-# Seq values per block: the most ticks one window partition can hold.
-BLOCK = 1 << 20
+# Target ticks per block: about the most ticks one window partition should hold.
+ROWS_PER_BLOCK = 1 << 20
 
 REGULAR = ("14:30", "21:00")
 SESSIONS = (("pre", "09:00", "14:30"), ("regular", "14:30", "21:00"), ("post", "21:00", "01:00"))
@@ -33,8 +33,23 @@ def distinct_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.dropDuplicates(["seq"])
 
 
-def with_block(df: DataFrame, block: int = BLOCK) -> DataFrame:
-    return df.withColumn("_blk", F.floor(F.col("seq") / F.lit(block)))
+def block_width(df: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+    """Width in seq values of a block holding about ``rows_per_block`` ticks on average.
+
+    Seq values are sparse, so the width is sized from the data: one aggregate of the
+    seq range and the row count (three numbers reach the driver).
+    """
+    lo, hi, n = df.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
+    if not n:
+        return 1
+    return max(1, int((hi - lo + 1) * rows_per_block // n) + 1)
+
+
+def with_block(df: DataFrame, width: int | None = None) -> DataFrame:
+    """Add ``_blk``, the fixed seq range a tick falls in (``width`` sized from the data
+    when not given). Blocks are contiguous in arrival order."""
+    w = block_width(df) if width is None else width
+    return df.withColumn("_blk", F.floor(F.col("seq") / F.lit(w)))
 
 
 def _in_block(order: str = "seq") -> Window:
@@ -45,7 +60,7 @@ def _across_blocks() -> Window:
     return Window.partitionBy("ticker").orderBy("_blk")
 
 
-def tick_positions(ticks: DataFrame, block: int = BLOCK) -> DataFrame:
+def tick_positions(ticks: DataFrame, block: int | None = None) -> DataFrame:
     """Distinct ticks with ``pos``: rank by ``seq`` within the ticker, from 1.
 
     Rank within the ``(ticker, block)`` piece plus the tick count of the ticker's
@@ -60,7 +75,7 @@ def tick_positions(ticks: DataFrame, block: int = BLOCK) -> DataFrame:
     return out.withColumn("pos", (F.col("_off") + F.col("_local")).cast("long")).drop("_blk", "_local", "_off")
 
 
-def tick_load(ticks: DataFrame, block: int = BLOCK) -> DataFrame:
+def tick_load(ticks: DataFrame, block: int | None = None) -> DataFrame:
     """One row per distinct tick, all source columns unchanged, with ``pos``."""
     return tick_positions(ticks, block).select(
         "seq", "pos", "ticker", "event_time", "bid", "ask", "last", "size", "venue", "condition")
@@ -85,7 +100,7 @@ def session_of(ts: Column) -> Column:
     return out.otherwise("closed")
 
 
-def tick_validate(ticks: DataFrame, stale_seconds: int = STALE_SECONDS, block: int = BLOCK) -> DataFrame:
+def tick_validate(ticks: DataFrame, stale_seconds: int = STALE_SECONDS, block: int | None = None) -> DataFrame:
     """Per distinct tick: duplicate timestamps, out-of-sequence prints, crossed and
     stale quotes, missing quotes, and ``valid`` when none applies.
 
@@ -168,9 +183,9 @@ def tick_validate(ticks: DataFrame, stale_seconds: int = STALE_SECONDS, block: i
                                      | F.col("stale") | F.col("missing_quote")))
 
 
-def is_print(last: Column = F.col("last"), size: Column = F.col("size"),
-             condition: Column = F.col("condition")) -> Column:
+def is_print() -> Column:
     """A trade print: a real last price, a positive size, and not a cancel."""
+    last, size, condition = F.col("last"), F.col("size"), F.col("condition")
     return false_if_null(last.isNotNull() & ~F.isnan(last) & (size > 0)
                          & (F.coalesce(condition, F.lit("")) != F.lit("cancel")))
 

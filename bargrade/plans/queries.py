@@ -19,6 +19,7 @@ from bargrade.plans.daily import DEFAULT_RUN_TS, DailyRun
 from bargrade.session import run_folder
 from bargrade.sources import bars as sources
 from bargrade.sources.tables import Tables
+from bargrade.streaming.ticks import TickStreamJob
 
 AS_OF = dt.date(2024, 12, 31)
 
@@ -356,3 +357,46 @@ def intraday_scorecard(spark, root):
 
 def tick_bar_reconcile(spark, root):
     return ticks.tick_bar_reconcile(Tables(spark, root).quote_ticks, _bars(spark, root))
+
+
+# Streaming ---------------------------------------------------------------------------
+
+def _tick_stream(spark, root, name: str) -> TickStreamJob:
+    """Run the tick stream over the stored quote table until it is drained, then
+    finalise what is pending."""
+    # A file source watches a folder; a one-name glob watches just the stored table.
+    source = Tables(spark, root).path("quote_ticks").replace(".parquet", "[.]parquet")
+    job = TickStreamJob(spark, source, run_folder(spark, name))
+    job.run_available()
+    job.finish()
+    return job
+
+
+def stream_validate(spark, root):
+    return _tick_stream(spark, root, "stream_validate").output("validated")
+
+
+def stream_outliers(spark, root):
+    return _tick_stream(spark, root, "stream_outliers").output("outliers").select(
+        "seq", "ticker", "event_time", "mid", "ret", "modified_z", "is_outlier")
+
+
+def _routes(job: TickStreamJob) -> DataFrame:
+    parts = [job.output(f"routes/{r}") for r in ("alert", "clean", "late")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def stream_route(spark, root):
+    return _routes(_tick_stream(spark, root, "stream_route")).select("seq", "ticker", "event_time", "route", "reason")
+
+
+def tick_stream_job(spark, root):
+    return _routes(_tick_stream(spark, root, "tick_stream_job")).select(
+        "seq", "ticker", "event_time", "valid", "modified_z", "route", "reason")
+
+
+def stream_intraday_bars(spark, root):
+    return _tick_stream(spark, root, "stream_intraday_bars").output("minute_bars")

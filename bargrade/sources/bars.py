@@ -37,13 +37,22 @@ def standardize_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def version_order() -> Column:
+    """Order of the versions of one key: latest ``received_at`` first; between rows
+    received at the same instant, the one with more non-null values, then the larger
+    values. The choice is deterministic, so reruns and recomputed tasks agree."""
+    n_present = sum((F.col(c).isNotNull().cast("int") for c in BAR_COLS), F.lit(0))
+    low = F.lit(float("-inf"))
+    return F.struct(F.col("received_at"), n_present, *[F.coalesce(F.col(c), low) for c in BAR_COLS])
+
+
 def latest_per_key(rows: DataFrame, keep_received_at: bool = False) -> DataFrame:
     """Keep the latest-received version of each ``(ticker, date)``.
 
     One aggregate with map-side combining, so a key delivered millions of times is
     collapsed before the shuffle rather than gathered into one task.
     """
-    latest = F.max_by(F.struct(*BAR_COLS, "received_at"), "received_at").alias("b")
+    latest = F.max_by(F.struct(*BAR_COLS, "received_at"), version_order()).alias("b")
     out = rows.groupBy("ticker", "date").agg(latest)
     cols = [*BAR_COLS, "received_at"] if keep_received_at else list(BAR_COLS)
     return out.select("ticker", "date", *[F.col(f"b.{c}").alias(c) for c in cols])
