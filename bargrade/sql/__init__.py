@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what several queries return.
 
 Each ``<name>.sql`` computes the query of that name over the raw tables registered as
-views under their table names. ``{normalized_bars}`` expands to the normalised-bars
-subquery. The SQL is an independent statement of the results, used to test the Spark
+views under their table names. ``{normalized_bars}``, ``{adjusted_bars}`` and
+``{clean_series}`` expand to the normalised bars, the split- and dividend-adjusted bars
+and the aligned, filled and enriched series. The SQL is an independent statement of the results, used to test the Spark
 plans; it is not how the library computes them.
 """
 
@@ -39,9 +40,112 @@ NORMALIZED_BARS = """(
 )"""
 
 
+ADJUSTED_BARS = """(
+  WITH nb AS (SELECT * FROM {normalized_bars}),
+  sp AS (SELECT DISTINCT upper(trim(ticker)) AS ticker, ex_date, ratio FROM split_events
+         WHERE ratio IS NOT NULL AND NOT isnan(ratio) AND ratio > 0),
+  sa AS (
+    SELECT b.ticker, b.date, b.open / f AS open, b.high / f AS high, b.low / f AS low,
+           b.close / f AS close, b.volume * f AS volume, f AS split_factor
+    FROM nb b JOIN (
+      SELECT b.ticker, b.date, coalesce(product(sp.ratio), 1.0) AS f
+      FROM nb b LEFT JOIN sp ON sp.ticker = b.ticker AND sp.ex_date > b.date GROUP BY 1, 2
+    ) USING (ticker, date)
+  ),
+  dv AS (SELECT DISTINCT upper(trim(ticker)) AS ticker, ex_date, amount FROM dividend_events
+         WHERE amount IS NOT NULL AND NOT isnan(amount)),
+  an AS (
+    SELECT dv.ticker, dv.ex_date, dv.amount,
+           (SELECT max(date) FROM sa WHERE sa.ticker = dv.ticker AND sa.date < dv.ex_date) AS anchor_date
+    FROM dv
+  ),
+  anchors AS (
+    SELECT an.ticker, an.anchor_date, sa.close AS anchor_close, sum(an.amount) AS total_amount,
+           count(*) AS n_dividends
+    FROM an JOIN sa ON sa.ticker = an.ticker AND sa.date = an.anchor_date
+    GROUP BY an.ticker, an.anchor_date, sa.close
+  ),
+  good AS (SELECT ticker, anchor_date, 1 - total_amount / anchor_close AS factor FROM anchors
+           WHERE anchor_close > 0 AND total_amount < anchor_close)
+  SELECT sa.ticker, sa.date, sa.open * g AS open, sa.high * g AS high, sa.low * g AS low,
+         sa.close * g AS close, sa.volume AS volume, sa.split_factor, g AS dividend_factor
+  FROM sa JOIN (
+    SELECT sa.ticker, sa.date, coalesce(product(good.factor), 1.0) AS g
+    FROM sa LEFT JOIN good ON good.ticker = sa.ticker AND good.anchor_date >= sa.date GROUP BY 1, 2
+  ) USING (ticker, date)
+)"""
+
+CLEAN_SERIES = """(
+  WITH adj AS (SELECT * FROM {adjusted_bars}),
+  span AS (SELECT ticker, min(date) AS lo, max(date) AS hi FROM adj GROUP BY ticker),
+  days AS (
+    SELECT span.ticker, CAST(x AS DATE) AS date
+    FROM span, LATERAL (SELECT * FROM range(span.lo, span.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(x)) r
+    WHERE isodow(x) <= 5
+  ),
+  al AS (
+    SELECT days.ticker, days.date, adj.open, adj.high, adj.low, adj.close, adj.volume,
+           adj.date IS NOT NULL AS present
+    FROM days LEFT JOIN adj USING (ticker, date)
+  ),
+  fl AS (
+    SELECT ticker, date, present,
+           (open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL) AS any_null,
+           (open IS NULL)::INT + (high IS NULL)::INT + (low IS NULL)::INT + (close IS NULL)::INT
+           + (volume IS NULL)::INT AS n_null,
+           last_value(open IGNORE NULLS) OVER w AS open, last_value(high IGNORE NULLS) OVER w AS high,
+           last_value(low IGNORE NULLS) OVER w AS low, last_value(close IGNORE NULLS) OVER w AS close,
+           coalesce(volume, 0.0) AS volume
+    FROM al WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+  ),
+  rt AS (
+    SELECT *, CASE WHEN close IS NULL OR prev IS NULL THEN NULL WHEN prev <> 0 THEN close / prev
+                   WHEN close > 0 THEN 'inf'::DOUBLE WHEN close < 0 THEN '-inf'::DOUBLE END AS ratio
+    FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev FROM fl)
+  ),
+  lr AS (
+    SELECT *, ratio - 1 AS simple_return,
+           CASE WHEN ratio IS NULL THEN NULL WHEN ratio = 0 THEN '-inf'::DOUBLE
+                WHEN ratio = 'inf'::DOUBLE THEN 'inf'::DOUBLE WHEN ratio > 0 THEN ln(ratio) END AS log_return
+    FROM rt
+  ),
+  vl AS (
+    SELECT *,
+      CASE WHEN count_if(isfinite(log_return)) OVER w20 = 20
+           THEN stddev_samp(CASE WHEN isfinite(log_return) THEN log_return END) OVER w20 * sqrt(252) END
+        AS realized_vol_20d,
+      CASE WHEN count_if(isfinite(log_return)) OVER w60 = 60
+           THEN stddev_samp(CASE WHEN isfinite(log_return) THEN log_return END) OVER w60 * sqrt(252) END
+        AS realized_vol_60d,
+      list_filter(list(log_return) OVER w63, lambda x: x IS NOT NULL) AS win
+    FROM lr
+    WINDOW w20 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+           w60 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW),
+           w63 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 62 PRECEDING AND CURRENT ROW)
+  ),
+  md AS (SELECT *, list_median(win) AS m FROM vl),
+  mz AS (SELECT *, list_median(list_transform(win, lambda x: abs(x - m))) AS mad FROM md),
+  sc AS (
+    SELECT *, CASE WHEN len(win) < 20 OR mad IS NULL OR mad = 0 OR isnan(mad) THEN 0.0
+                   ELSE (win[len(win)] - m) / (1.4826 * mad) END AS z0
+    FROM mz
+  )
+  SELECT ticker, date, open, high, low, close, volume, present, any_null, n_null, simple_return,
+         log_return, realized_vol_20d, realized_vol_60d,
+         CASE WHEN isnan(z0) THEN 0.0 ELSE z0 END AS modified_z,
+         abs(CASE WHEN isnan(z0) THEN 0.0 ELSE z0 END) > 3.5 AS is_outlier
+  FROM sc
+)"""
+
+
+def expand(sql: str) -> str:
+    return (sql.replace("{clean_series}", CLEAN_SERIES).replace("{adjusted_bars}", ADJUSTED_BARS)
+            .replace("{normalized_bars}", NORMALIZED_BARS))
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query with a reference statement."""
     out = {}
     for f in sorted(HERE.glob("*.sql")):
-        out[f.stem] = f.read_text().replace("{normalized_bars}", NORMALIZED_BARS)
+        out[f.stem] = expand(f.read_text())
     return out
