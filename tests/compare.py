@@ -43,3 +43,11 @@ def assert_same_rows(actual, expected, label=""):
     assert len(a) == len(e), f"{label}: {len(a)} rows, expected {len(e)}"
     bad = [(x, y) for x, y in zip(a, e) if not close(x, y)]
     assert not bad, f"{label}: {len(bad)} rows differ, first: {bad[0]}"
+
+
+def assert_same_frames(a, b, label=""):
+    """Two DataFrames hold the same rows, repeats included. Collected on purpose: the
+    frames are test-sized, and ``exceptAll`` between plans that share a scan can trip an
+    attribute-binding error in the optimizer."""
+    assert a.columns == b.columns, f"{label}: columns {a.columns} != {b.columns}"
+    assert_same_rows(a.collect(), b.collect(), label)

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bargrade.operators import calendar, fill, outliers, returns, score
@@ -122,8 +123,8 @@ def test_zero_mad_scores_zero_and_a_spike_is_flagged(spark):
     flat = closes(spark, "FLAT", D(2024, 1, 1), [10.0] * 40 + [20.0])
     noisy = closes(spark, "SPIK", D(2024, 1, 1), [10 + (i % 3) * 0.1 for i in range(40)] + [30.0])
     run = DailyRun(bars=bars(spark, flat + noisy))
-    last = {r["ticker"]: r for r in run.enriched.where(F.col("date") == F.max("date").over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("ticker"))).collect()}
+    enriched = run.enriched.withColumn("last_date", F.max("date").over(Window.partitionBy("ticker")))
+    last = {r["ticker"]: r for r in enriched.where(F.col("date") == F.col("last_date")).collect()}
     assert last["FLAT"]["modified_z"] == 0.0
     assert last["SPIK"]["is_outlier"]
 

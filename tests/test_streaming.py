@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bargrade.operators import ticks
 from bargrade.sources.tables import Tables
 from bargrade.streaming.ticks import TickStreamJob
+from compare import assert_same_frames
 
 OUTPUTS = ("validated", "outliers", "routes/alert", "routes/clean", "routes/late", "minute_bars")
 
@@ -58,7 +59,7 @@ def test_batches_and_restart_do_not_change_results(spark):
 
     for name in OUTPUTS:
         a, b = staged.output(name), whole.output(name)
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+        assert_same_frames(a, b, name)
 
     q = Tables(spark, root).quote_ticks
     v = staged.output("validated")
@@ -70,4 +71,4 @@ def test_batches_and_restart_do_not_change_results(spark):
     on_time = ticks.distinct_ticks(q).join(late, "seq", "left_anti")
     batch_bars = ticks.intraday_bars(on_time)
     sb = staged.output("minute_bars")
-    assert sb.exceptAll(batch_bars).count() == 0 and batch_bars.exceptAll(sb).count() == 0
+    assert_same_frames(sb, batch_bars.select(*sb.columns), "minute_bars")

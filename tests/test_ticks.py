@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from bargrade.operators import ticks
 from bargrade.sources.tables import Tables
+from compare import assert_same_frames
 
 UTC = dt.timezone.utc
 SCHEMA = ("ticker string, seq long, event_time timestamp, bid double, ask double, last double, "
@@ -48,10 +49,10 @@ def test_blocks_do_not_change_results(spark, sf001):
     whole = ticks.tick_validate(q, block=1 << 62)
     width = ticks.block_width(q, rows_per_block=500)
     pieces = ticks.tick_validate(q, block=width)
-    assert whole.exceptAll(pieces).count() == 0 and pieces.exceptAll(whole).count() == 0
+    assert_same_frames(whole, pieces, "tick_validate")
     pos_whole = ticks.tick_load(q, block=1 << 62)
     pos_pieces = ticks.tick_load(q, block=width)
-    assert pos_whole.exceptAll(pos_pieces).count() == 0
+    assert_same_frames(pos_whole, pos_pieces, "tick_load")
 
 
 def test_tick_validate_matches_a_direct_statement(spark, sf001):
@@ -70,7 +71,7 @@ def test_tick_validate_matches_a_direct_statement(spark, sf001):
              & (F.unix_micros("event_time") - F.unix_micros("run_start") >= 60_000_000))
     expected = d.select("seq", F.col("oos").alias("out_of_sequence"), F.coalesce(stale, F.lit(False)).alias("stale"))
     got = ticks.tick_validate(Tables(spark, sf001).quote_ticks).select("seq", "out_of_sequence", "stale")
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert_same_frames(got, expected, "flags")
 
 
 def test_minute_bars_open_and_close_by_time_then_seq(spark):
