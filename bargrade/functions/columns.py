@@ -66,12 +66,18 @@ def is_weekday(d: str | Column) -> Column:
     return F.weekday(col_(d)) < 5
 
 
-def sorted_median(arr: Column) -> Column:
-    """Median of an ascending array: mean of the two middle elements (NULL when empty)."""
-    n = F.size(arr)
-    lo = F.get(arr, F.floor((n - 1) / 2).cast("int"))
-    hi = F.get(arr, F.floor(n / 2).cast("int"))
-    return F.when(n > 0, (lo + hi) / 2)
+def sorted_median(arr: Column, n: Column | None = None) -> Column:
+    """Median of an ascending array of ``n`` elements: the mean of its middle one or two
+    elements, NULL when empty.
+
+    ``arr`` is referenced once (a ``slice`` of the middle summed by ``aggregate``), so
+    the result stays cheap even where the optimizer inlines ``arr`` as an expression.
+    """
+    n = F.size(arr) if n is None else n
+    start = F.floor((n - 1) / 2).cast("int") + 1
+    length = F.lit(2) - F.pmod(n, F.lit(2))
+    middle = F.aggregate(F.slice(arr, start, length), F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(n > 0, middle / length)
 
 
 def with_rolling_robust_score(df: DataFrame, value: str, frame: WindowSpec, min_count: int,
@@ -84,20 +90,29 @@ def with_rolling_robust_score(df: DataFrame, value: str, frame: WindowSpec, min_
     counts); 0 when fewer than ``min_count`` values, when the MAD is 0 or NaN, or when
     the result is NaN.
 
-    The median is a ``percentile`` window aggregate and the values a ``collect_list``
-    (at most the frame's length), both outputs of the window operator. The deviations
-    ``|v - median|`` then reference a plain column, so however the optimizer inlines
-    the later projections (for example into a pushed-down filter), no per-element
-    re-sorting can appear.
+    Spark has no rolling median, so the frame's values are gathered with
+    ``collect_list`` (at most the frame's length, NULLs dropped) and sorted. The
+    deviations ``|v - median|`` are taken against *this* frame's median, sorted, and
+    read the same way.
+
+    Filters on the score (``is_outlier``) are pushed down by inlining these
+    projections, so every intermediate is written to be referenced once: the median is
+    subtracted through ``zip_with`` against ``array_repeat(median, n)``, evaluated once
+    per row rather than once per element, and the zero-MAD rule is folded into
+    ``try_divide``. Inlined or not, a row costs a handful of sorts of at most ``frame``
+    values.
     """
-    df = df.select("*", F.collect_list(value).over(frame).alias("_win"),
-                   F.percentile(F.col(value), F.lit(0.5)).over(frame).alias("_med"))
+    df = df.select("*", F.collect_list(value).over(frame).alias("_win"))
+    n = F.size("_win")
+    srt = F.sort_array("_win")
+    med = sorted_median(srt, n)
+    dev = F.sort_array(F.zip_with(srt, F.array_repeat(med, n), lambda v, m: F.abs(v - m)))
+    df = df.withColumn("_med", med).withColumn("_mad", sorted_median(dev, n))
     x = F.try_element_at(F.col("_win"), F.lit(-1))
-    mad = sorted_median(F.sort_array(F.transform(F.col("_win"), lambda v: F.abs(v - F.col("_med")))))
-    df = df.withColumn("_mad", mad)
-    z = (x - F.col("_med")) / (F.lit(MAD_SCALE) * F.col("_mad"))
-    ok = F.coalesce((F.size("_win") >= min_count) & (F.col("_mad") != 0) & ~F.isnan("_mad"), F.lit(False))
-    return df.withColumn(out, F.when(~ok | F.isnan(z), F.lit(0.0)).otherwise(z)).drop("_win", "_med", "_mad")
+    # A MAD of 0 makes try_divide NULL; NaN (from infinite values) stays NaN: both give 0.
+    z = F.try_divide(x - F.col("_med"), F.lit(MAD_SCALE) * F.col("_mad"))
+    score = F.when(n >= min_count, F.coalesce(F.nanvl(z, F.lit(0.0)), F.lit(0.0))).otherwise(F.lit(0.0))
+    return df.withColumn(out, score).drop("_win", "_med", "_mad")
 
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bargrade.functions.columns import MAD_SCALE, sorted_median, with_rolling_robust_score
+from bargrade.functions.columns import MAD_SCALE, with_rolling_robust_score
 from bargrade.functions.ranking import with_global_rank
 
 WINDOW, THRESHOLD, MIN_PERIODS = 63, 3.5, 20
@@ -92,7 +92,3 @@ def outlier_events(clean: DataFrame, limit: int | None = None) -> DataFrame:
         ranked = with_global_rank(rows, [-F.abs("modified_z"), F.col("ticker"), F.col("date")])
     return ranked.select("rank", "ticker", "date", "log_return", "modified_z",
                          (F.abs("modified_z") > F.lit(SEVERE)).alias("severe"))
-
-
-def median_of(arr: F.Column) -> F.Column:
-    return sorted_median(F.sort_array(arr))

@@ -176,3 +176,44 @@ def test_outlier_events_rank_is_global_and_dense(spark, sf001):
     top = queries.outlier_events(spark, sf001, limit=5).collect()
     assert [(r["rank"], r["ticker"], r["date"]) for r in sorted(top, key=lambda r: r["rank"])] == \
         [(r["rank"], r["ticker"], r["date"]) for r in ordered[:5]]
+
+
+def _median(xs):
+    xs = sorted(xs)
+    return (xs[(len(xs) - 1) // 2] + xs[len(xs) // 2]) / 2
+
+
+def test_rolling_score_matches_a_brute_force_loop(spark):
+    """The rolling robust score against a plain loop over each trailing window, on
+    series with missing values, zeros, infinities and a mostly flat ticker."""
+    import random
+    from collections import defaultdict
+
+    from bargrade.functions.columns import with_rolling_robust_score
+
+    rng = random.Random(7)
+    rows = []
+    for k in range(6):
+        for d in range(160):
+            r, v = rng.random(), rng.gauss(0, 0.01)
+            v = None if r < 0.05 else 0.0 if r < 0.08 else math.inf if r < 0.085 else -math.inf if r < 0.09 else v
+            if k == 3 and rng.random() < 0.7:
+                v = 0.0
+            rows.append((f"T{k}", d, v))
+    df = spark.createDataFrame(rows, "ticker string, date int, log_return double")
+    w = Window.partitionBy("ticker").orderBy("date").rowsBetween(-62, 0)
+    got = {(r["ticker"], r["date"]): r["z"] for r in with_rolling_robust_score(df, "log_return", w, 20, "z").collect()}
+    series = defaultdict(list)
+    for t, d, v in rows:
+        series[t].append((d, v))
+    for t, s in series.items():
+        for i, (d, _) in enumerate(sorted(s)):
+            win = [x for _, x in sorted(s)[max(0, i - 62):i + 1] if x is not None]
+            expected = 0.0
+            if len(win) >= 20:
+                m = _median(win)
+                mad = _median([abs(x - m) for x in win])
+                if mad != 0 and not math.isnan(mad):
+                    z = (win[-1] - m) / (1.4826 * mad)
+                    expected = 0.0 if math.isnan(z) else z
+            assert got[(t, d)] == pytest.approx(expected, rel=1e-9, abs=1e-12), (t, d)
