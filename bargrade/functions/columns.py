@@ -99,20 +99,20 @@ def with_rolling_robust_score(df: DataFrame, value: str, frame: WindowSpec, min_
     projections, so every intermediate is written to be referenced once: the median is
     subtracted through ``zip_with`` against ``array_repeat(median, n)``, evaluated once
     per row rather than once per element, and the zero-MAD rule is folded into
-    ``try_divide``. Inlined or not, a row costs a handful of sorts of at most ``frame``
-    values.
+    ``try_divide``. Kept as columns, a row costs two sorts of at most ``frame`` values;
+    fully inlined, still only a handful.
     """
     df = df.select("*", F.collect_list(value).over(frame).alias("_win"))
     n = F.size("_win")
-    srt = F.sort_array("_win")
-    med = sorted_median(srt, n)
-    dev = F.sort_array(F.zip_with(srt, F.array_repeat(med, n), lambda v, m: F.abs(v - m)))
-    df = df.withColumn("_med", med).withColumn("_mad", sorted_median(dev, n))
+    df = df.withColumn("_srt", F.sort_array("_win"))
+    df = df.withColumn("_med", sorted_median(F.col("_srt"), n))
+    dev = F.sort_array(F.zip_with("_srt", F.array_repeat("_med", n), lambda v, m: F.abs(v - m)))
+    df = df.withColumn("_mad", sorted_median(dev, n))
     x = F.try_element_at(F.col("_win"), F.lit(-1))
     # A MAD of 0 makes try_divide NULL; NaN (from infinite values) stays NaN: both give 0.
     z = F.try_divide(x - F.col("_med"), F.lit(MAD_SCALE) * F.col("_mad"))
     score = F.when(n >= min_count, F.coalesce(F.nanvl(z, F.lit(0.0)), F.lit(0.0))).otherwise(F.lit(0.0))
-    return df.withColumn(out, score).drop("_win", "_med", "_mad")
+    return df.withColumn(out, score).drop("_win", "_srt", "_med", "_mad")
 
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bargrade.functions.columns import false_if_null
+from bargrade.operators.score import grade
 
 # Target ticks per block: about the most ticks one window partition should hold.
 ROWS_PER_BLOCK = 1 << 20
@@ -233,43 +234,52 @@ def intraday_scorecard(ticks: DataFrame, window: int = 63, threshold: float = 3.
                        min_periods: int = 20) -> DataFrame:
     """Per ticker and trading day, the daily quality method applied to the regular
     session's minute bars: align to all 390 minutes from 14:30, carry prices forward
-    within the day, zero missing volume, log returns minute to minute, rolling robust
-    outliers, and the product of validity, completeness and outlier score.
-
-    Every window is partitioned by (ticker, date), which bounds a partition at 390 rows
-    however skewed the tickers are.
+    within the day, log returns minute to minute, rolling robust outliers, and the
+    product of validity, completeness and outlier score.
+
+    Minute bars come from a partially combined aggregate on (ticker, minute), so a hot
+    ticker is spread over its minutes. After that, one shuffle on (ticker, date): each
+    bar emits the minutes it covers up to the next bar (the day's first bar also emits
+    the empty minutes from 14:30 before it), which aligns and forward-fills without a
+    calendar join, and the return, rolling-score and per-day windows and aggregates
+    all reuse that partitioning. A day holds at most 390 rows however skewed the
+    tickers are.
     """
     from bargrade.functions.columns import with_rolling_robust_score
     from bargrade.operators.returns import log_return
-    from bargrade.operators.score import grade
-
-    bars = intraday_bars(ticks).where(F.col("session") == "regular").withColumn("date", F.to_date("minute"))
-    days = bars.groupBy("ticker", "date").agg(
-        F.count("*").cast("long").alias("n_bars"),
-        F.count_if(false_if_null((F.col("low") <= F.least("open", "close"))
-                                 & (F.greatest("open", "close") <= F.col("high")))).alias("n_valid"))
-    grid = days.select("ticker", "date", F.explode(F.sequence(
-        F.lit(0), F.lit(MINUTES_PER_SESSION - 1))).alias("k")).select(
-        "ticker", "date", (F.to_timestamp(F.concat(F.col("date").cast("string"), F.lit(" 14:30:00")))
-                           + F.make_dt_interval(mins=F.col("k"))).alias("minute"))
-    aligned = grid.join(bars.select("ticker", "minute", "open", "high", "low", "close", "volume"),
-                        ["ticker", "minute"], "left")
-    w = Window.partitionBy("ticker", "date").orderBy("minute")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    filled = aligned.select(
-        "ticker", "date", "minute", F.col("close").isNull().alias("_missing"),
-        F.last("close", ignorenulls=True).over(upto).alias("close"))
-    rets = filled.withColumn("log_return", log_return(F.col("close"), F.lag("close").over(w)))
+
+    bars = (intraday_bars(ticks).where(F.col("session") == "regular")
+            .select("ticker", F.to_date("minute").alias("date"), "minute", "open", "high", "low", "close"))
+    day = Window.partitionBy("ticker", "date")
+    by_minute = day.orderBy("minute")
+    one_minute = F.make_dt_interval(mins=F.lit(1))
+    open_at = F.to_timestamp(F.concat(F.col("date").cast("string"), F.lit(" 14:30:00")))
+    last_minute = open_at + F.make_dt_interval(mins=F.lit(MINUTES_PER_SESSION - 1))
+    valid_bar = false_if_null((F.col("low") <= F.least("open", "close"))
+                              & (F.greatest("open", "close") <= F.col("high")))
+    bars = bars.select("ticker", "date", "minute", "close", valid_bar.alias("_valid"),
+                       (F.row_number().over(by_minute) == 1).alias("_first"),
+                       F.lead("minute").over(by_minute).alias("_next"))
+    covers = F.sequence(F.when(F.col("_first"), open_at).otherwise(F.col("minute")),
+                        F.coalesce(F.col("_next") - one_minute, last_minute), one_minute)
+    aligned = bars.select("ticker", "date", "minute", "close", "_valid", F.explode(covers).alias("m"))
+    present = F.col("m") == F.col("minute")
+    series = aligned.select(
+        "ticker", "date", "m", present.alias("_present"), (present & F.col("_valid")).alias("_valid"),
+        F.when(F.col("m") >= F.col("minute"), F.col("close")).alias("close"))
+    w = day.orderBy("m")
+    rets = series.withColumn("log_return", log_return(F.col("close"), F.lag("close").over(w)))
     rets = with_rolling_robust_score(rets, "log_return", w.rowsBetween(-(window - 1), 0), min_periods, "_z")
     per_day = rets.groupBy("ticker", "date").agg(
-        F.count_if("_missing").cast("long").alias("n_filled"),
+        F.count_if("_present").cast("long").alias("n_bars"),
+        F.count_if("_valid").cast("long").alias("n_valid"),
+        F.count_if(~F.col("_present")).cast("long").alias("n_filled"),
         F.count_if(F.abs("_z") > threshold).cast("long").alias("n_outliers"),
         F.count("log_return").cast("long").alias("n_returns"))
-    j = days.join(per_day, ["ticker", "date"])
     validity = F.col("n_valid") / F.col("n_bars")
     completeness = 1 - F.col("n_filled") / F.lit(float(MINUTES_PER_SESSION))
     outlier_score = 1 - F.col("n_outliers") / F.greatest(F.col("n_returns"), F.lit(1))
-    out = j.select("ticker", "date", "n_bars", "n_filled", "n_outliers", validity.alias("validity"),
-                   completeness.alias("completeness"), outlier_score.alias("outlier_score"))
+    out = per_day.select("ticker", "date", "n_bars", "n_filled", "n_outliers", validity.alias("validity"),
+                         completeness.alias("completeness"), outlier_score.alias("outlier_score"))
     out = out.withColumn("overall", F.col("validity") * F.col("completeness") * F.col("outlier_score"))
     return out.withColumn("grade", grade(F.col("overall")))
