@@ -81,3 +81,19 @@ def test_minute_bars_open_and_close_by_time_then_seq(spark):
     # The NaN print, the cancel and the zero size are not prints.
     assert ("AAA", dt.datetime(2024, 12, 2, 14, 59)) not in bars
     assert ("AAA", dt.datetime(2024, 12, 2, 15, 1)) not in bars
+
+
+def test_intraday_scorecard_aligns_and_fills_within_the_day(spark):
+    # Invented prints: AAA trades at 14:35 and 14:37, BBB only in the last minute.
+    rows = [
+        ("AAA", 1, t(14, 35, 5), 9.9, 10.1, 10.0, 100.0, "X", None),
+        ("AAA", 2, t(14, 37, 0), 10.9, 11.1, 11.0, 100.0, "X", None),
+        ("AAA", 3, t(22, 0, 0), 10.9, 11.1, 11.0, 100.0, "X", None),
+        ("BBB", 4, t(20, 59, 59), 4.9, 5.1, 5.0, 10.0, "X", None),
+    ]
+    out = {r["ticker"]: r for r in ticks.intraday_scorecard(spark.createDataFrame(rows, SCHEMA)).collect()}
+    a = out["AAA"]
+    assert (a["date"], a["n_bars"], a["n_filled"], a["n_outliers"]) == (dt.date(2024, 12, 2), 2, 388, 0)
+    assert a["validity"] == 1.0 and a["completeness"] == 1 - 388 / 390
+    b = out["BBB"]
+    assert (b["n_bars"], b["n_filled"], b["outlier_score"]) == (1, 389, 1.0)
