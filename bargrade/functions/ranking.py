@@ -11,14 +11,17 @@ _LOW_BITS = (1 << 33) - 1
 def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` across all rows.
 
-    The rows are range-partitioned and sorted on ``order``, then checkpointed to the
-    shared checkpoint folder so partition numbering is stable. Each row's rank is its
-    position inside its partition (the low bits of ``monotonically_increasing_id``)
-    plus the sizes of all earlier partitions; the per-partition size table has one row
+    The rows are checkpointed, range-partitioned and sorted on ``order``, then
+    checkpointed again to the shared checkpoint folder so partition numbering is
+    stable. Each row's rank is its position inside its partition (the low bits of
+    ``monotonically_increasing_id``) plus the sizes of all earlier partitions; the per-partition size table has one row
     per partition, so it is small enough to broadcast. ``order`` must be a total order
     for the ranks to be deterministic.
     """
-    keyed = df.withColumn("_rk", F.struct(*[c for c in order]))
+    # Range partitioning samples its input in a separate job; checkpointing the input
+    # first means that job, and the sort, read stored rows instead of re-running the
+    # plan that produced them.
+    keyed = df.withColumn("_rk", F.struct(*[c for c in order])).checkpoint(eager=True)
     sorted_ = keyed.repartitionByRange(F.col("_rk")).sortWithinPartitions("_rk")
     sorted_ = sorted_.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     with_pid = sorted_.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
