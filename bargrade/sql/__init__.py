@@ -3,7 +3,7 @@
 Each ``<name>.sql`` computes the query of that name over the raw tables registered as
 views under their table names. ``{normalized_bars}``, ``{adjusted_bars}`` and
 ``{clean_series}`` expand to the normalised bars, the split- and dividend-adjusted bars
-and the aligned, filled and enriched series. The SQL is an independent statement of the results, used to test the Spark
+and the aligned, filled and enriched series; ``{scorecard}`` to the quality scorecard. The SQL is an independent statement of the results, used to test the Spark
 plans; it is not how the library computes them.
 """
 
@@ -139,8 +139,9 @@ CLEAN_SERIES = """(
 
 
 def expand(sql: str) -> str:
-    return (sql.replace("{clean_series}", CLEAN_SERIES).replace("{adjusted_bars}", ADJUSTED_BARS)
-            .replace("{normalized_bars}", NORMALIZED_BARS))
+    scorecard = "(\n" + (HERE / "quality_scorecard.sql").read_text() + "\n)"
+    return (sql.replace("{scorecard}", scorecard).replace("{clean_series}", CLEAN_SERIES)
+            .replace("{adjusted_bars}", ADJUSTED_BARS).replace("{normalized_bars}", NORMALIZED_BARS))
 
 
 def oracle_queries() -> dict[str, str]:
