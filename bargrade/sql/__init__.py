@@ -3,7 +3,9 @@
 Each ``<name>.sql`` computes the query of that name over the raw tables registered as
 views under their table names. ``{normalized_bars}``, ``{adjusted_bars}`` and
 ``{clean_series}`` expand to the normalised bars, the split- and dividend-adjusted bars
-and the aligned, filled and enriched series; ``{scorecard}`` to the quality scorecard. The SQL is an independent statement of the results, used to test the Spark
+and the aligned, filled and enriched series; ``{scorecard}`` to the quality scorecard,
+``{fill_audit}`` to the cell-level fill audit and ``{normalized_bars_known}`` to the
+normalised bars as known at the end of 2024-06-30 UTC. The SQL is an independent statement of the results, used to test the Spark
 plans; it is not how the library computes them.
 """
 
@@ -93,6 +95,7 @@ CLEAN_SERIES = """(
            (open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL) AS any_null,
            (open IS NULL)::INT + (high IS NULL)::INT + (low IS NULL)::INT + (close IS NULL)::INT
            + (volume IS NULL)::INT AS n_null,
+           al.open AS o_open, al.high AS o_high, al.low AS o_low, al.close AS o_close, al.volume AS o_volume,
            last_value(open IGNORE NULLS) OVER w AS open, last_value(high IGNORE NULLS) OVER w AS high,
            last_value(low IGNORE NULLS) OVER w AS low, last_value(close IGNORE NULLS) OVER w AS close,
            coalesce(volume, 0.0) AS volume
@@ -130,7 +133,8 @@ CLEAN_SERIES = """(
                    ELSE (win[len(win)] - m) / (1.4826 * mad) END AS z0
     FROM mz
   )
-  SELECT ticker, date, open, high, low, close, volume, present, any_null, n_null, simple_return,
+  SELECT ticker, date, open, high, low, close, volume, o_open, o_high, o_low, o_close, o_volume,
+         present, any_null, n_null, simple_return,
          log_return, realized_vol_20d, realized_vol_60d,
          CASE WHEN isnan(z0) THEN 0.0 ELSE z0 END AS modified_z,
          abs(CASE WHEN isnan(z0) THEN 0.0 ELSE z0 END) > 3.5 AS is_outlier
@@ -138,9 +142,25 @@ CLEAN_SERIES = """(
 )"""
 
 
+FILL_AUDIT = """(
+  WITH s AS (SELECT * FROM {clean_series})
+  SELECT ticker, date, 'open' AS column_name, o_open AS original_value, open AS new_value
+  FROM s WHERE NOT coalesce(o_open = open, false)
+  UNION ALL SELECT ticker, date, 'high', o_high, high FROM s WHERE NOT coalesce(o_high = high, false)
+  UNION ALL SELECT ticker, date, 'low', o_low, low FROM s WHERE NOT coalesce(o_low = low, false)
+  UNION ALL SELECT ticker, date, 'close', o_close, close FROM s WHERE NOT coalesce(o_close = close, false)
+  UNION ALL SELECT ticker, date, 'volume', o_volume, volume FROM s WHERE NOT coalesce(o_volume = volume, false)
+)"""
+
+# Bars as known at the end of 2024-06-30 UTC: the same normalisation over earlier receipts.
+NORMALIZED_BARS_KNOWN = NORMALIZED_BARS.replace(
+    "FROM daily_bars", "FROM daily_bars WHERE received_at <= TIMESTAMPTZ '2024-06-30 23:59:59.999999+00'")
+
+
 def expand(sql: str) -> str:
     scorecard = "(\n" + (HERE / "quality_scorecard.sql").read_text() + "\n)"
-    return (sql.replace("{scorecard}", scorecard).replace("{clean_series}", CLEAN_SERIES)
+    return (sql.replace("{scorecard}", scorecard).replace("{fill_audit}", FILL_AUDIT)
+            .replace("{normalized_bars_known}", NORMALIZED_BARS_KNOWN).replace("{clean_series}", CLEAN_SERIES)
             .replace("{adjusted_bars}", ADJUSTED_BARS).replace("{normalized_bars}", NORMALIZED_BARS))
 
 
