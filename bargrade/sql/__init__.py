@@ -4,7 +4,8 @@ Each ``<name>.sql`` computes the query of that name over the raw tables register
 views under their table names. ``{normalized_bars}``, ``{adjusted_bars}`` and
 ``{clean_series}`` expand to the normalised bars, the split- and dividend-adjusted bars
 and the aligned, filled and enriched series; ``{scorecard}`` to the quality scorecard,
-``{fill_audit}`` to the cell-level fill audit and ``{normalized_bars_known}`` to the
+``{fill_audit}`` to the cell-level fill audit, ``{vendor_cells}`` to both vendors' values
+per key and field, and ``{normalized_bars_known}`` to the
 normalised bars as known at the end of 2024-06-30 UTC. The SQL is an independent statement of the results, used to test the Spark
 plans; it is not how the library computes them.
 """
@@ -157,9 +158,43 @@ NORMALIZED_BARS_KNOWN = NORMALIZED_BARS.replace(
     "FROM daily_bars", "FROM daily_bars WHERE received_at <= TIMESTAMPTZ '2024-06-30 23:59:59.999999+00'")
 
 
+# Normalised vendor A bars beside vendor B's (NaN as NULL), full outer joined on the key,
+# one row per key and field with its threshold.
+VENDOR_CELLS = """(
+  WITH s1 AS (SELECT ticker, date, open, high, low, close, volume, true AS in1 FROM {normalized_bars}),
+  s2 AS (
+    SELECT upper(trim(ticker)) AS ticker, bar_date AS date,
+           CASE WHEN isfinite(open) OR isinf(open) THEN open END AS open,
+           CASE WHEN isfinite(high) OR isinf(high) THEN high END AS high,
+           CASE WHEN isfinite(low) OR isinf(low) THEN low END AS low,
+           CASE WHEN isfinite(close) OR isinf(close) THEN close END AS close,
+           CASE WHEN isfinite(volume) OR isinf(volume) THEN volume END AS volume, true AS in2
+    FROM vendor_bars
+  ),
+  p AS (
+    SELECT coalesce(s1.ticker, s2.ticker) AS ticker, coalesce(s1.date, s2.date) AS date,
+           s1.open AS o1, s1.high AS h1, s1.low AS l1, s1.close AS c1, s1.volume AS v1,
+           s2.open AS o2, s2.high AS h2, s2.low AS l2, s2.close AS c2, s2.volume AS v2,
+           coalesce(s1.in1, false) AS in1, coalesce(s2.in2, false) AS in2
+    FROM s1 FULL JOIN s2 ON s1.ticker = s2.ticker AND s1.date = s2.date
+  ),
+  c AS (
+    SELECT ticker, date, in1, in2, 'open' AS field, o1 AS value_1, o2 AS value_2, 0.005::DOUBLE AS thr FROM p
+    UNION ALL SELECT ticker, date, in1, in2, 'high', h1, h2, 0.005 FROM p
+    UNION ALL SELECT ticker, date, in1, in2, 'low', l1, l2, 0.005 FROM p
+    UNION ALL SELECT ticker, date, in1, in2, 'close', c1, c2, 0.005 FROM p
+    UNION ALL SELECT ticker, date, in1, in2, 'volume', v1, v2, 0.05 FROM p
+  ),
+  r AS (SELECT *, CASE WHEN value_1 IS NOT NULL AND value_2 IS NOT NULL AND value_1 <> 0
+                       THEN abs(value_2 - value_1) / abs(value_1) END AS rel_diff FROM c)
+  SELECT *, coalesce(rel_diff > thr, false) AS flagged, coalesce(value_1, value_2) AS chosen FROM r
+)"""
+
+
 def expand(sql: str) -> str:
     scorecard = "(\n" + (HERE / "quality_scorecard.sql").read_text() + "\n)"
     return (sql.replace("{scorecard}", scorecard).replace("{fill_audit}", FILL_AUDIT)
+            .replace("{vendor_cells}", VENDOR_CELLS)
             .replace("{normalized_bars_known}", NORMALIZED_BARS_KNOWN).replace("{clean_series}", CLEAN_SERIES)
             .replace("{adjusted_bars}", ADJUSTED_BARS).replace("{normalized_bars}", NORMALIZED_BARS))
 
