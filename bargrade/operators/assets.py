@@ -67,11 +67,14 @@ def fx_cross_rates(fx: DataFrame) -> DataFrame:
     number of currencies quoted that day.
     """
     usable, _ = fx_quotes(fx)
-    edges = usable.select("rate_date", F.col("base_ccy").alias("a"), F.col("quote_ccy").alias("b"), "rate").unionByName(
+    # A pair quoted both ways on one day can disagree; the quote as given (inv = 0) wins
+    # over the inverse of the opposite quote, so the choice never depends on row order.
+    edges = usable.select("rate_date", F.col("base_ccy").alias("a"), F.col("quote_ccy").alias("b"), "rate",
+                          F.lit(0).alias("inv")).unionByName(
         usable.select("rate_date", F.col("quote_ccy").alias("a"), F.col("base_ccy").alias("b"),
-                      (1 / F.col("rate")).alias("rate")))
+                      (1 / F.col("rate")).alias("rate"), F.lit(1).alias("inv")))
     edges = edges.where(F.col("a") != F.col("b"))
-    direct = edges.groupBy("rate_date", "a", "b").agg(F.first("rate").alias("rate"))
+    direct = edges.groupBy("rate_date", "a", "b").agg(F.min_by("rate", "inv").alias("rate"))
     e1 = direct.select("rate_date", F.col("a").alias("from_ccy"), F.col("b").alias("via"), F.col("rate").alias("r1"))
     e2 = direct.select("rate_date", F.col("a").alias("via"), F.col("b").alias("to_ccy"), F.col("rate").alias("r2"))
     legs = e1.join(e2, ["rate_date", "via"]).where(F.col("from_ccy") != F.col("to_ccy"))
