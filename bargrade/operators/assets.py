@@ -94,7 +94,7 @@ def fx_cross_rates(fx: DataFrame) -> DataFrame:
 def bond_terms(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bonds with a known rate and a supported day count (trimmed, upper-cased), and
     the rest with a reason."""
-    dc = F.upper(F.regexp_replace(F.trim("day_count"), r"\s+", ""))
+    dc = F.upper(F.trim("day_count"))
     t = terms.withColumn("dc", dc)
     ok = F.col("annual_rate").isNotNull() & F.col("dc").isin(*DAY_COUNTS)
     bad = t.where(~ok).select(
