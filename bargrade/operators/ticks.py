@@ -67,7 +67,8 @@ def tick_positions(ticks: DataFrame, block: int | None = None) -> DataFrame:
     Rank within the ``(ticker, block)`` piece plus the tick count of the ticker's
     earlier blocks.
     """
-    t = with_block(distinct_ticks(ticks), block)
+    # Sized from the raw rows: a plain scan, no de-duplicating shuffle; repeats barely move it.
+    t = with_block(distinct_ticks(ticks), block_width(ticks) if block is None else block)
     t = t.withColumn("_local", F.row_number().over(_in_block()))
     sizes = t.groupBy("ticker", "_blk").agg(F.count("*").alias("_n"))
     before = _across_blocks().rowsBetween(Window.unboundedPreceding, -1)
@@ -115,7 +116,7 @@ def tick_validate(ticks: DataFrame, stale_seconds: int = STALE_SECONDS, block: i
       starts are found within blocks; a block without one inherits the start of the
       latest earlier block that has one.
     """
-    t = with_block(distinct_ticks(ticks), block).select(
+    t = with_block(distinct_ticks(ticks), block_width(ticks) if block is None else block).select(
         "seq", "ticker", "event_time", "bid", "ask", "_blk")
     t = t.withColumn("dup_timestamp", F.count("*").over(Window.partitionBy("ticker", "event_time")) > 1)
 
