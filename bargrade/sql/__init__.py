@@ -5,7 +5,8 @@ views under their table names. ``{normalized_bars}``, ``{adjusted_bars}`` and
 ``{clean_series}`` expand to the normalised bars, the split- and dividend-adjusted bars
 and the aligned, filled and enriched series; ``{scorecard}`` to the quality scorecard,
 ``{fill_audit}`` to the cell-level fill audit, ``{vendor_cells}`` to both vendors' values
-per key and field, ``{intraday_bars}`` to the one-minute bars, and ``{normalized_bars_known}`` to the
+per key and field, ``{intraday_bars}`` to the one-minute bars, ``{period_scorecard}`` to
+the scorecard of every ticker and look-back period, and ``{normalized_bars_known}`` to the
 normalised bars as known at the end of 2024-06-30 UTC. The SQL is an independent statement of the results, used to test the Spark
 plans; it is not how the library computes them.
 """
@@ -191,9 +192,38 @@ VENDOR_CELLS = """(
 )"""
 
 
+# The look-back periods ending 2024-12-31, with their lengths in months.
+PERIODS = """(SELECT * FROM (VALUES ('1mo', 1), ('3mo', 3), ('6mo', 6), ('1y', 12), ('2y', 24), ('5y', 60),
+  ('10y', 120), ('ytd', NULL), ('max', NULL)) t(period, months))"""
+
+
+def period_scorecard() -> str:
+    """The quality scorecard of every (ticker, period): the series key is the ticker and the
+    upper-cased period joined by a unit separator. Bars are cut to the period before any
+    adjustment, and every corporate action of the ticker is keyed to every period."""
+    keyed_bars = f"""(
+      SELECT nb.ticker || chr(31) || upper(p.period) AS ticker, nb.date, nb.open, nb.high, nb.low, nb.close,
+             nb.volume, nb.received_at
+      FROM {NORMALIZED_BARS} nb, {PERIODS} p
+      WHERE nb.date <= DATE '2024-12-31'
+        AND CASE WHEN p.period = 'ytd' THEN nb.date >= DATE '2024-01-01' WHEN p.period = 'max' THEN true
+                 ELSE nb.date > CAST(DATE '2024-12-31' - to_months(p.months) AS DATE) END
+    )"""
+    text = (HERE / "quality_scorecard.sql").read_text()
+    text = text.replace("{clean_series}", CLEAN_SERIES).replace("{adjusted_bars}", ADJUSTED_BARS)
+    text = text.replace("{normalized_bars}", keyed_bars)
+    text = text.replace("FROM split_events", f"""FROM (SELECT upper(trim(s.ticker)) || chr(31) || upper(p.period) AS ticker,
+      s.ex_date, s.ratio FROM split_events s, {PERIODS} p)""")
+    text = text.replace("FROM dividend_events", f"""FROM (SELECT upper(trim(d.ticker)) || chr(31) || upper(p.period) AS ticker,
+      d.ex_date, d.amount FROM dividend_events d, {PERIODS} p)""")
+    return "(\n" + text + "\n)"
+
+
 def expand(sql: str) -> str:
     scorecard = "(\n" + (HERE / "quality_scorecard.sql").read_text() + "\n)"
     minute_bars = "(\n" + (HERE / "intraday_bars.sql").read_text() + "\n)"
+    if "{period_scorecard}" in sql:
+        sql = sql.replace("{period_scorecard}", period_scorecard())
     return (sql.replace("{scorecard}", scorecard).replace("{fill_audit}", FILL_AUDIT)
             .replace("{intraday_bars}", minute_bars)
             .replace("{vendor_cells}", VENDOR_CELLS)

@@ -95,7 +95,8 @@ def root():
 
 
 NAMES = ["action_event_errors", "dividend_factors", "split_adjust", "dividend_adjust", "accrued_interest",
-         "clean_bars", "quality_scorecard", "fill_audit", "log_returns", "return_histogram", "excess_kurtosis"]
+         "clean_bars", "quality_scorecard", "fill_audit", "log_returns", "return_histogram", "excess_kurtosis",
+         "scorecard_by_period"]
 
 
 @pytest.mark.parametrize("name", NAMES)
