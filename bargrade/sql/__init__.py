@@ -5,7 +5,8 @@ views under their table names. ``{normalized_bars}``, ``{adjusted_bars}`` and
 ``{clean_series}`` expand to the normalised bars, the split- and dividend-adjusted bars
 and the aligned, filled and enriched series; ``{scorecard}`` to the quality scorecard,
 ``{fill_audit}`` to the cell-level fill audit, ``{vendor_cells}`` to both vendors' values
-per key and field, ``{intraday_bars}`` to the one-minute bars, ``{period_scorecard}`` to
+per key and field, ``{intraday_bars}``, ``{return_histogram}`` and ``{excess_kurtosis}`` to
+those queries' statements, ``{period_scorecard}`` to
 the scorecard of every ticker and look-back period, and ``{normalized_bars_known}`` to the
 normalised bars as known at the end of 2024-06-30 UTC. The SQL is an independent statement of the results, used to test the Spark
 plans; it is not how the library computes them.
@@ -219,13 +220,17 @@ def period_scorecard() -> str:
     return "(\n" + text + "\n)"
 
 
+# Statements other statements may use whole, as ``{name}``.
+INCLUDABLE = ("intraday_bars", "return_histogram", "excess_kurtosis")
+
+
 def expand(sql: str) -> str:
     scorecard = "(\n" + (HERE / "quality_scorecard.sql").read_text() + "\n)"
-    minute_bars = "(\n" + (HERE / "intraday_bars.sql").read_text() + "\n)"
+    for name in INCLUDABLE:
+        sql = sql.replace("{" + name + "}", "(\n" + (HERE / f"{name}.sql").read_text() + "\n)")
     if "{period_scorecard}" in sql:
         sql = sql.replace("{period_scorecard}", period_scorecard())
     return (sql.replace("{scorecard}", scorecard).replace("{fill_audit}", FILL_AUDIT)
-            .replace("{intraday_bars}", minute_bars)
             .replace("{vendor_cells}", VENDOR_CELLS)
             .replace("{normalized_bars_known}", NORMALIZED_BARS_KNOWN).replace("{clean_series}", CLEAN_SERIES)
             .replace("{adjusted_bars}", ADJUSTED_BARS).replace("{normalized_bars}", NORMALIZED_BARS))
