@@ -5,7 +5,7 @@ views under their table names. ``{normalized_bars}``, ``{adjusted_bars}`` and
 ``{clean_series}`` expand to the normalised bars, the split- and dividend-adjusted bars
 and the aligned, filled and enriched series; ``{scorecard}`` to the quality scorecard,
 ``{fill_audit}`` to the cell-level fill audit, ``{vendor_cells}`` to both vendors' values
-per key and field, ``{intraday_bars}``, ``{return_histogram}`` and ``{excess_kurtosis}`` to
+per key and field, ``{intraday_bars}``, ``{return_histogram}``, ``{excess_kurtosis}`` and ``{clean_bars}`` to
 those queries' statements, ``{period_scorecard}`` to
 the scorecard of every ticker and look-back period, and ``{normalized_bars_known}`` to the
 normalised bars as known at the end of 2024-06-30 UTC. The SQL is an independent statement of the results, used to test the Spark
@@ -221,7 +221,7 @@ def period_scorecard() -> str:
 
 
 # Statements other statements may use whole, as ``{name}``.
-INCLUDABLE = ("intraday_bars", "return_histogram", "excess_kurtosis")
+INCLUDABLE = ("intraday_bars", "return_histogram", "excess_kurtosis", "clean_bars")
 
 
 def expand(sql: str) -> str:
