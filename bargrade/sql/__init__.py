@@ -1,15 +1,19 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Reference SQL (DuckDB dialect) stating what the queries return.
 
 Each ``<name>.sql`` computes the query of that name over the raw tables registered as
-views under their table names. ``{normalized_bars}``, ``{adjusted_bars}`` and
-``{clean_series}`` expand to the normalised bars, the split- and dividend-adjusted bars
-and the aligned, filled and enriched series; ``{scorecard}`` to the quality scorecard,
-``{fill_audit}`` to the cell-level fill audit, ``{vendor_cells}`` to both vendors' values
-per key and field, ``{intraday_bars}``, ``{return_histogram}``, ``{excess_kurtosis}`` and ``{clean_bars}`` to
-those queries' statements, ``{period_scorecard}`` to
-the scorecard of every ticker and look-back period, and ``{normalized_bars_known}`` to the
-normalised bars as known at the end of 2024-06-30 UTC. The SQL is an independent statement of the results, used to test the Spark
-plans; it is not how the library computes them.
+views under their table names. Placeholders expand to shared statements:
+
+* ``{normalized_bars}``, ``{adjusted_bars}``, ``{clean_series}``: the normalised bars, the
+  split- and dividend-adjusted bars, and the aligned, filled and enriched series;
+* ``{scorecard}``: the quality scorecard; ``{period_scorecard}``: the scorecard of every
+  ticker and look-back period;
+* ``{fill_audit}``: the cell-level fill audit; ``{vendor_cells}``: both vendors' values per
+  key and field; ``{normalized_bars_known}``: the normalised bars as known at the end of
+  2024-06-30 UTC;
+* ``{name}`` for a name in ``INCLUDABLE``: that query's own statement.
+
+The SQL is an independent statement of the results, used to test the Spark plans; it is
+not how the library computes them.
 """
 
 from __future__ import annotations
@@ -221,7 +225,8 @@ def period_scorecard() -> str:
 
 
 # Statements other statements may use whole, as ``{name}``.
-INCLUDABLE = ("intraday_bars", "return_histogram", "excess_kurtosis", "clean_bars")
+INCLUDABLE = ("intraday_bars", "return_histogram", "excess_kurtosis", "clean_bars", "stream_validate",
+              "stream_outliers")
 
 
 def expand(sql: str) -> str:
