@@ -8,6 +8,7 @@ ids are joined back by position.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -32,24 +33,28 @@ class ChunkTable:
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
-    def _learn(self, chunks: list[str]) -> None:
-        new = list(set(chunks).difference(self.slots))
-        if not new:
-            return
+    def _learn(self, new: list[str]) -> None:
         found = self.segment(new)
         lengths = np.fromiter(map(len, found), np.int64, len(new))
         self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.int32, int(lengths.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))])
+
+    def _find(self, chunks: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.slots.get, chunks, repeat(-1)), np.int64, len(chunks))
 
     def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """For texts given as lists of chunks: all ids in a row, and the number of ids of each text."""
         if len(self.ids) > self.most_ids:
             self._clear()
         chunks = [c for text in texts for c in text]
-        self._learn(chunks)
-        slots = np.fromiter(map(self.slots.__getitem__, chunks), np.int64, len(chunks))
+        slots = self._find(chunks)
+        unknown = np.flatnonzero(slots < 0)
+        if len(unknown):
+            new = [chunks[i] for i in unknown]
+            self._learn(list(dict.fromkeys(new)))
+            slots[unknown] = self._find(new)
         lengths = self.lengths[slots]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         borders = np.concatenate([[0], np.cumsum([len(text) for text in texts], dtype=np.int64)])

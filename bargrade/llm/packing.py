@@ -27,11 +27,16 @@ from bargrade.llm.chunk_table import ChunkTable
 
 CAPACITY = 4096
 RANK_SHARDS = 256
+WORDS_A_CALL = 500
 PIECE = "array<struct<start:bigint,length:bigint,doc_tokens:bigint,ids:binary>>"
 PIECE_ARROW = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()),
                                   ("doc_tokens", pa.int64()), ("ids", pa.binary())]))
-# A full stop or comma that ends a word: the tokenizer splits there too, so a space changes nothing.
-WORD_END = re.compile(r"(?<=[A-Za-z])(?=[.,]\s)")
+# White space as the tokenizer sees it. Python also counts these four control characters.
+CONTROLS = "\x1c\x1d\x1e\x1f"
+SPACE = rf"[^\S{CONTROLS}]"
+# A full stop or comma between a letter or digit and white space. The tokenizer splits there too, so a space
+# changes nothing. (The capital I with a dot becomes a letter and a mark, which would go with the comma.)
+WORD_END = re.compile(rf"[.,](?={SPACE})(?<=[^\W_\u0130].)")
 
 
 class WordTokenizer:
@@ -39,15 +44,33 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        library = Tokenizer.from_str(definition)
-        self.table = ChunkTable(
-            lambda words: [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)])
+        self.library = Tokenizer.from_str(definition)
+        suffix = getattr(self.library.model, "end_of_word_suffix", None)
+        self.last = {i for token, i in self.library.get_vocab().items() if suffix and token.endswith(suffix)}
+        self.table = ChunkTable(self._segment)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _segment(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word. Words of letters alone share a call, as the last token of each is marked."""
+        plain = [w for w in words if w.isalpha()] if self.last else []
+        groups = [plain[i:i + WORDS_A_CALL] for i in range(0, len(plain), WORDS_A_CALL)]
+        found = {}
+        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
+            ends = [i for i, token in enumerate(ids, 1) if token in self.last]
+            if len(ends) == len(group):
+                found.update(zip(group, (ids[a:b] for a, b in zip([0, *ends], ends))))
+        others = [w for w in words if w not in found]
+        found.update(zip(others, self._encode(others)))
+        return [found[w] for w in words]
 
     @staticmethod
     def words(text: str) -> list[str]:
-        if text.isascii() and "<|" not in text:  # the vocabulary is lower-case, but special tokens are not
-            text = text.lower()
-        return WORD_END.sub(" ", text).split()
+        if "<|" not in text:  # the tokenizer lower-cases all but special tokens; doing it here makes more words alike
+            text = text.encode().lower().decode()
+        text = WORD_END.sub(r" \g<0>", text)
+        return re.split(f"{SPACE}+", text) if any(c in text for c in CONTROLS) else text.split()
 
     def pieces(self, texts: pa.Array, end_id: int, capacity: int) -> pa.Array:
         ids, counts = self.table.encode([self.words(t or "") for t in texts.to_pylist()])
