@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+BATCH_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+
+
+def text_udf(work: Callable[..., pa.Array], kind: str) -> Callable[..., Column]:
+    """A column function that runs ``work`` on Arrow columns in Python workers.
+
+    Batches are bounded by bytes, since ten thousand long texts would not fit beside each other. The
+    bound is a session setting; it stays in place, as the plan is made only when the result is used.
+    """
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return F.arrow_udf(work, kind)
 
 
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:

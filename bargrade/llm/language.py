@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bargrade.llm.arrow import by_slices
+from bargrade.llm.arrow import by_slices, text_udf
 from bargrade.llm.sampling import about
 
 UNKNOWN = "und"
@@ -44,7 +44,7 @@ class LanguageModel:
     """
 
     def __init__(self, languages: list[str], words: Frequencies, by_length: dict[int, Frequencies],
-                 most_remembered: int = 500_000):
+                 most_remembered: int = 250_000):
         self.languages, self.words, self.by_length = languages, words, by_length
         self.most_remembered = most_remembered
         self.rows: dict[str, int] = {}
@@ -133,4 +133,5 @@ def identify(text: Column, model: LanguageModel) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         return by_slices(texts, model.predict, RESULT)
 
-    return F.arrow_udf(predict, "struct<lang_pred:string,score:double>")(text)
+    # A filter on the result would otherwise run the model a second time.
+    return text_udf(predict, "struct<lang_pred:string,score:double>").asNondeterministic()(text)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bargrade.llm import set_sketch
-from bargrade.llm.arrow import by_slices
+from bargrade.llm.arrow import by_slices, text_udf
 from bargrade.llm.components import connected_components
 
 PART = 1024  # members of a bucket in one task
@@ -41,7 +41,7 @@ def _sketch(text: Column, size: int) -> Column:
     def work(texts: pa.Array) -> pa.Array:
         return by_slices(texts, lambda part: pa.array([one(t) for t in part.to_pylist()], SKETCH), SKETCH)
 
-    return F.arrow_udf(work, "struct<n:bigint,set_key:binary,bands:array<bigint>>")(text)
+    return text_udf(work, "struct<n:bigint,set_key:binary,bands:array<bigint>>")(text)
 
 
 def _full_set(text: Column, size: int) -> Column:
@@ -54,7 +54,7 @@ def _full_set(text: Column, size: int) -> Column:
     def work(texts: pa.Array) -> pa.Array:
         return by_slices(texts, lambda part: pa.array([one(t) for t in part.to_pylist()], SET), SET)
 
-    return F.arrow_udf(work, "struct<n:bigint,registers:binary,hashes:binary>")(text)
+    return text_udf(work, "struct<n:bigint,registers:binary,hashes:binary>")(text)
 
 
 def _registers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -77,7 +77,7 @@ def _linked(first: Column, second: Column, percent: int) -> Column:
         return pa.array([bool(s >= percent / 100 - DOUBT) and _overlap(x.as_py(), y.as_py(), percent)
                          for s, (x, y) in zip(likely, hashes)], pa.bool_())
 
-    return F.arrow_udf(work, "boolean")(first, second)
+    return text_udf(work, "boolean")(first, second)
 
 
 def _links_across(rows: DataFrame, percent: int) -> DataFrame:

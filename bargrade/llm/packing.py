@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bargrade.llm.arrow import by_slices
+from bargrade.llm.arrow import by_slices, text_udf
 from bargrade.llm.chunk_table import ChunkTable
 
 CAPACITY = 4096
@@ -97,7 +97,7 @@ def token_pieces(text: Column, definition: str, end_id: int, capacity: int = CAP
             made.append(WordTokenizer(definition))
         return by_slices(texts, lambda part: made[0].pieces(part, end_id, capacity), PIECE_ARROW)
 
-    return F.arrow_udf(pieces, PIECE)(text)
+    return text_udf(pieces, PIECE)(text)
 
 
 def fill_window(room: int, counts: dict[int, int]) -> dict[int, int]:
@@ -189,6 +189,6 @@ def pack(pieces: DataFrame, order_by: list[str], capacity: int = CAPACITY) -> Da
         sequence, offset = plan.place(length.to_numpy(), rank.to_numpy())
         return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
 
-    placed = F.arrow_udf(place, "struct<sequence_id:bigint,offset:bigint>")("length", F.col("_rank") + F.col("_before"))
+    placed = text_udf(place, "struct<sequence_id:bigint,offset:bigint>")("length", F.col("_rank") + F.col("_before"))
     return (ranked.withColumn("_at", placed)
             .select(*[c for c in pieces.columns if c != "_shard"], "_at.sequence_id", "_at.offset"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bargrade.llm.arrow import by_slices
+from bargrade.llm.arrow import by_slices, text_udf
 from bargrade.llm.sampling import about
 
 CLASSES = {"upper": bytes(range(65, 91)), "lower": bytes(range(97, 123)), "digit": b"0123456789", "space": b" \t",
@@ -110,7 +110,7 @@ def text_statistics(text: Column) -> Column:
         kind = pa.list_(pa.float64())
         return by_slices(texts, lambda part: pa.array([statistics(t) for t in part.to_pylist()], kind), kind)
 
-    return F.arrow_udf(rows, "array<double>")(text)
+    return text_udf(rows, "array<double>")(text)
 
 
 def fit(documents: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Trees:
@@ -134,4 +134,4 @@ def quality_score(text: Column, model: Trees) -> Column:
             return pa.array(model.score(np.array([statistics(t) for t in part.to_pylist()])))
         return by_slices(texts, work, pa.float64())
 
-    return F.arrow_udf(score, "double")(text)
+    return text_udf(score, "double")(text)

@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bargrade.llm.arrow import by_slices, ranges
+from bargrade.llm.arrow import by_slices, ranges, text_udf
 from bargrade.llm.chunk_table import ChunkTable
 
 MARK = "▁"
@@ -107,7 +107,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
             made.append(PieceEncoder(model))
         return by_slices(texts, made[0].encode, pa.list_(pa.int32()))
 
-    return F.arrow_udf(ids, "array<int>")(text)
+    return text_udf(ids, "array<int>")(text)
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:
@@ -119,4 +119,4 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
             made.append(PieceDecoder(model))
         return made[0].decode(lists)
 
-    return F.arrow_udf(texts, "string")(ids)
+    return text_udf(texts, "string")(ids)
