@@ -20,7 +20,9 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{%d,}"
+WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{4,15}(?![A-Za-z0-9+/_=-])"  # too short to be judged as a secret
 LEAST_VALUE = 6
+SMOOTHING = 5
 KINDS = ["assign", "access", "hex", "random"]
 
 
@@ -47,7 +49,7 @@ def labelled_samples(documents: DataFrame, key: str, most_documents: int = 2_000
     spark: SparkSession = documents.sparkSession
     texts = about(documents.where(F.col("text").isNotNull()), F.col(key), most_documents)
     clean = texts.where(~F.col("text").rlike("|".join([ASSIGN, ACCESS, HEX])))
-    words = clean.select(F.explode(F.regexp_extract_all("text", F.lit("([A-Za-z0-9+/_=-]{4,})"))).alias("token"))
+    words = clean.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("token"))
     digest = F.sha2(F.col("id").cast("string"), 256)
     coded = F.base64(F.unhex(digest))
     random = spark.range(n_random).select(
@@ -75,12 +77,19 @@ def fit(samples: DataFrame) -> list[float]:
     """
     width = len(ALPHABET) + 1
     pairs = samples.select("is_secret", F.explode(_steps(_codes(F.col("token")))).alias("step"))
-    counts = {True: [0.5] * width ** 2, False: [0.5] * width ** 2}
+    counts = {True: [0] * width ** 2, False: [0] * width ** 2}
     for row in pairs.groupBy("is_secret", "step").count().collect():
         counts[row[0]][row[1]] += row[2]
-    sums = {k: [sum(v[a * width:(a + 1) * width]) for a in range(width)] for k, v in counts.items()}
-    chance = {k: [v[s] / sums[k][s // width] for s in range(width ** 2)] for k, v in counts.items()}
-    return [math.log(a / b) for a, b in zip(chance[True], chance[False])]
+    random, ordinary = _chances(counts[True], width), _chances(counts[False], width)
+    return [math.log(a / b) for a, b in zip(random, ordinary)]
+
+
+def _chances(counts: list[int], width: int) -> list[float]:
+    """How likely each character is after each other one; after a rare one, its overall share counts more."""
+    total = sum(counts)
+    share = [(sum(counts[b::width]) + 0.5) / (total + 0.5 * width) for b in range(width)]
+    after = [sum(counts[a * width:(a + 1) * width]) for a in range(width)]
+    return [(n + SMOOTHING * share[s % width]) / (after[s // width] + SMOOTHING) for s, n in enumerate(counts)]
 
 
 def find_secrets(text: Column, ratios: list[float], least_length: int = 16, least_ratio: float = 12.0) -> Column:
