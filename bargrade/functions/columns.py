@@ -127,3 +127,18 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
         .when(n > 0, F.lit(INF))
         .when(n < 0, F.lit(-INF))
     )
+
+
+def utc_seconds_of_day(ts: Column) -> Column:
+    """Seconds since midnight UTC, whatever the session's time zone."""
+    return F.pmod(F.unix_seconds(ts), F.lit(86_400))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(((F.unix_seconds(ts) - utc_seconds_of_day(ts)) / 86_400).cast("int"))
+
+
+def utc_minute(ts: Column) -> Column:
+    """The instant at which the minute of ``ts`` began."""
+    return F.timestamp_seconds(F.unix_seconds(ts) - F.pmod(F.unix_seconds(ts), F.lit(60)))

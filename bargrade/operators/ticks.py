@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bargrade.functions.columns import false_if_null
+from bargrade.functions.columns import false_if_null, utc_date, utc_minute, utc_seconds_of_day
 from bargrade.operators.score import grade
 
 # Target ticks per block: about the most ticks one window partition should hold.
@@ -85,7 +85,7 @@ def tick_load(ticks: DataFrame, block: int | None = None) -> DataFrame:
 
 def in_session(ts: Column, start: str, end: str) -> Column:
     """``ts`` (UTC) falls in ``[start, end)`` by time of day; wraps past midnight."""
-    minutes = F.hour(ts) * 60 + F.minute(ts)
+    minutes = F.floor(utc_seconds_of_day(ts) / 60)
     s = int(start[:2]) * 60 + int(start[3:])
     e = int(end[:2]) * 60 + int(end[3:])
     if s < e:
@@ -200,7 +200,7 @@ def minute_bars(prints: DataFrame) -> DataFrame:
     spread over its minutes.
     """
     key = F.struct("event_time", "seq")
-    return prints.groupBy("ticker", F.date_trunc("minute", "event_time").alias("minute")).agg(
+    return prints.groupBy("ticker", utc_minute(F.col("event_time")).alias("minute")).agg(
         F.min_by("last", key).alias("open"), F.max("last").alias("high"), F.min("last").alias("low"),
         F.max_by("last", key).alias("close"), F.sum("size").alias("volume"),
         F.count("*").cast("long").alias("n_prints"),
@@ -217,7 +217,7 @@ def tick_bar_reconcile(ticks: DataFrame, bars: DataFrame, threshold: float = 0.0
     same ticker and UTC date."""
     lo, hi = REGULAR
     prints = distinct_ticks(ticks).where(is_print() & in_session(F.col("event_time"), lo, hi))
-    daily = prints.groupBy("ticker", F.to_date("event_time").alias("date")).agg(
+    daily = prints.groupBy("ticker", utc_date(F.col("event_time")).alias("date")).agg(
         F.max_by("last", F.struct("event_time", "seq")).alias("tick_close"),
         F.sum("size").alias("tick_volume"))
     b = bars.select("ticker", "date", F.col("close").alias("bar_close"), F.col("volume").alias("bar_volume"))
@@ -229,6 +229,7 @@ def tick_bar_reconcile(ticks: DataFrame, bars: DataFrame, threshold: float = 0.0
 
 
 MINUTES_PER_SESSION = 390
+OPEN_SECOND = (14 * 60 + 30) * 60
 
 
 def intraday_scorecard(ticks: DataFrame, window: int = 63, threshold: float = 3.5,
@@ -250,11 +251,11 @@ def intraday_scorecard(ticks: DataFrame, window: int = 63, threshold: float = 3.
     from bargrade.operators.returns import log_return
 
     bars = (intraday_bars(ticks).where(F.col("session") == "regular")
-            .select("ticker", F.to_date("minute").alias("date"), "minute", "open", "high", "low", "close"))
+            .select("ticker", utc_date(F.col("minute")).alias("date"), "minute", "open", "high", "low", "close"))
     day = Window.partitionBy("ticker", "date")
     by_minute = day.orderBy("minute")
     one_minute = F.make_dt_interval(mins=F.lit(1))
-    open_at = F.to_timestamp(F.concat(F.col("date").cast("string"), F.lit(" 14:30:00")))
+    open_at = F.timestamp_seconds(F.unix_date("date").cast("long") * 86_400 + OPEN_SECOND)
     last_minute = open_at + F.make_dt_interval(mins=F.lit(MINUTES_PER_SESSION - 1))
     valid_bar = false_if_null((F.col("low") <= F.least("open", "close"))
                               & (F.greatest("open", "close") <= F.col("high")))
