@@ -26,10 +26,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bargrade.functions.columns import false_if_null, with_rolling_robust_score
+from bargrade.functions.columns import false_if_null, with_rolling_robust_score, utc_minute
 from bargrade.operators.ticks import is_print, session_of, with_block
 from bargrade.schemas import QUOTE_TICKS
 
@@ -88,22 +89,29 @@ class TickStreamJob:
         return f"{self.out}/{name}"
 
     def _write(self, df: DataFrame, name: str, batch: int) -> None:
-        (df.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path(name)))
+        """Replace what ``batch`` wrote to a table, then record that this version exists, even if it is empty."""
+        version = self.spark.range(1).select(F.lit(batch).alias("batch"))
+        for rows, path in ((df.withColumn("batch", F.lit(batch)), name),
+                           (version.withColumn("written", F.lit(True)), f"_versions/{name}")):
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch").parquet(self.path(path)))
 
     def _read(self, name: str, before: int) -> DataFrame | None:
+        """What batches before ``before`` wrote, or None if the table has no file yet."""
         try:
             df = self.spark.read.parquet(self.path(name))
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
         return df.where(F.col("batch") < before)
 
     def _state(self, name: str, before: int) -> DataFrame | None:
         """The latest version of a state table written by a batch before ``before``."""
-        df = self._read(name, before)
-        if df is None:
+        df, versions = self._read(name, before), self._read(f"_versions/{name}", before)
+        if df is None or versions is None:
             return None
-        last = df.agg(F.max("batch")).first()[0]
+        last = versions.agg(F.max("batch")).first()[0]
         return None if last is None else df.where(F.col("batch") == last).drop("batch")
 
     # One micro-batch ---------------------------------------------------------------
@@ -186,7 +194,7 @@ class TickStreamJob:
     def _bars(self, ticks: DataFrame, batch_id: int, horizon) -> None:
         """Partial minute bars merged with open minutes; closed minutes are emitted once."""
         p = ticks.where(~F.col("late") & is_print())
-        part = p.groupBy("ticker", F.date_trunc("minute", "event_time").alias("minute")).agg(
+        part = p.groupBy("ticker", utc_minute(F.col("event_time")).alias("minute")).agg(
             F.min(F.struct("event_time", "seq")).alias("k0"), F.min_by("last", F.struct("event_time", "seq")).alias("open"),
             F.max(F.struct("event_time", "seq")).alias("k1"), F.max_by("last", F.struct("event_time", "seq")).alias("close"),
             F.max("last").alias("high"), F.min("last").alias("low"), F.sum("size").alias("volume"),
