@@ -38,11 +38,14 @@ AUDIT_SCHEMA = T.StructType([
 def write_csv_by_ticker(df: DataFrame, path: str, order: list) -> None:
     """CSV with a header, one folder per ticker, rows in ``order`` within each ticker.
 
+    A rerun replaces the whole folder, also where the session overwrites single partitions.
+
     Rows are hash-partitioned by ticker so each ticker's folder is written by one task
     (a daily series is bounded), then sorted within the partition.
     """
     (df.repartition("ticker").sortWithinPartitions("ticker", *order)
-     .write.mode("overwrite").partitionBy("ticker").options(**CSV_OPTIONS).csv(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("ticker").options(**CSV_OPTIONS).csv(path))
 
 
 def read_csv_by_ticker(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -104,10 +107,14 @@ def daily_quality_job(spark: SparkSession, raw: DataFrame, splits: DataFrame | N
     series = spark.read.parquet(f"{out_dir}/_series")
     clean = series.select(*CLEAN_COLUMNS)
     (clean.repartition("ticker").sortWithinPartitions("ticker", "date")
-     .write.mode("overwrite").partitionBy("ticker").parquet(f"{out_dir}/clean_bars"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ticker")
+     .parquet(f"{out_dir}/clean_bars"))
     (fill.fill_audit(series).repartition("ticker").sortWithinPartitions("ticker", "column_name", "date")
-     .write.mode("overwrite").partitionBy("ticker").parquet(f"{out_dir}/fill_audit"))
-    (_report_documents(run, series).repartition("ticker").write.mode("overwrite").partitionBy("ticker")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ticker")
+     .parquet(f"{out_dir}/fill_audit"))
+    # The folder is named by a copy of the ticker, as a partition column is left out of the documents.
+    (_report_documents(run, series).withColumn("for_ticker", F.col("ticker")).repartition("ticker")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("for_ticker")
      .option("ignoreNullFields", "false").json(f"{out_dir}/reports"))
     if splits is not None or dividends is not None:
         run.adjustment.event_errors().write.mode("overwrite").parquet(f"{out_dir}/event_errors")
