@@ -45,15 +45,16 @@ def contract_roll(bars: DataFrame, rolls: DataFrame) -> DataFrame:
 
 
 def fx_quotes(fx: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Usable quotes (all rows of a pair and day agree and none is null) and the rest."""
+    """Usable quotes (all rows of a pair and day agree; none is null, NaN or not positive) and the rest."""
     g = fx.groupBy("rate_date", "base_ccy", "quote_ccy").agg(
         F.count("*").alias("n_rows"), F.count_if(F.col("rate").isNull()).alias("n_null"),
         F.min("rate").alias("lo"), F.max("rate").alias("hi"))
-    ok = (F.col("n_null") == 0) & (F.col("lo") == F.col("hi"))
+    positive = (F.col("lo") > 0) & ~F.isnan("hi")
+    ok = (F.col("n_null") == 0) & (F.col("lo") == F.col("hi")) & positive
     usable = g.where(ok).select("rate_date", "base_ccy", "quote_ccy", F.col("lo").alias("rate"))
     bad = g.where(~ok).select(
         "rate_date", "base_ccy", "quote_ccy", F.col("n_rows").cast("long"),
-        F.when(F.col("n_null") > 0, "null_rate").otherwise("conflicting").alias("reason"))
+        F.when(F.col("n_null") > 0, "null_rate").when(~positive, "unusable_rate").otherwise("conflicting").alias("reason"))
     return usable, bad
 
 

@@ -92,3 +92,21 @@ def outlier_events(clean: DataFrame, limit: int | None = None) -> DataFrame:
         ranked = with_global_rank(rows, [-F.abs("modified_z"), F.col("ticker"), F.col("date")])
     return ranked.select("rank", "ticker", "date", "log_return", "modified_z",
                          (F.abs("modified_z") > F.lit(SEVERE)).alias("severe"))
+
+
+def volume_outliers(bars: DataFrame, window: int = WINDOW, threshold: float = THRESHOLD,
+                    min_periods: int = MIN_PERIODS) -> DataFrame:
+    """Rolling robust score of log volume per ticker, over weekday bars with a volume of 0 or more.
+
+    The window holds the bar's day and the ``window - 1`` weekdays before it. Days without a volume use up
+    a place but add no value. The log of 0 is minus infinity, so a day without trading is a collapse.
+    """
+    bars = bars.where((F.weekday("date") < 5) & (F.col("volume") >= 0) & ~F.isnan("volume"))
+    days = F.unix_date("date") + 3  # from a Monday
+    bars = bars.select("ticker", "date", "volume", (F.floor(days / 7) * 5 + F.pmod(days, F.lit(7))).alias("_day"),
+                       F.when(F.col("volume") > 0, F.log("volume")).otherwise(float("-inf")).alias("log_volume"))
+    frame = Window.partitionBy("ticker").orderBy("_day").rangeBetween(-(window - 1), 0)
+    out = with_rolling_robust_score(bars, "log_volume", frame, min_periods, "modified_z")
+    out = out.withColumn("is_outlier", F.abs("modified_z") > threshold)
+    direction = F.when(F.col("is_outlier"), F.when(F.col("modified_z") > 0, "spike").otherwise("collapse"))
+    return out.select("ticker", "date", "volume", "log_volume", "modified_z", "is_outlier", direction.alias("direction"))

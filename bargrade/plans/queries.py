@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bargrade.operators import assets, calendar, fill, fundamentals, outliers, profile, reconcile, returns, score, ticks
+from bargrade.operators import assets, calendar, fill, fundamentals, outliers, profile, reconcile, returns, score, stale, ticks
 from bargrade.operators import validate as checks
 from bargrade.plans import jobs
 from bargrade.plans.daily import DEFAULT_RUN_TS, DailyRun
@@ -39,8 +39,17 @@ def bars_normalize(spark, root):
     return _bars(spark, root)
 
 
+def _keep(spark: SparkSession, query: str, **tables: DataFrame) -> None:
+    """Write what a query reports beside its result to a fresh folder of its own."""
+    folder = run_folder(spark, query)
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}")
+
+
 def bars_load(spark, root, tickers: list[str] | None = None):
-    loaded, _missing = sources.load_bars(Tables(spark, root).daily_bars, tickers)
+    """Normalised bars of the requested tickers; those without a row are written as ``missing``."""
+    loaded, missing = sources.load_bars(Tables(spark, root).daily_bars, tickers)
+    _keep(spark, "bars_load", missing=missing)
     return loaded
 
 
@@ -53,7 +62,9 @@ def bars_period(spark, root, period: str = "2y", as_of: dt.date = AS_OF):
 
 
 def bars_from_arrays(spark, root):
-    out, _rejected = sources.bars_from_arrays(Tables(spark, root).bar_batches)
+    """Bars of well-formed uploads; the others are written as ``rejected``."""
+    out, rejected = sources.bars_from_arrays(Tables(spark, root).bar_batches)
+    _keep(spark, "bars_from_arrays", rejected=rejected)
     return out
 
 
@@ -299,18 +310,35 @@ def daily_quality_job(spark, root, run_ts: dt.datetime = DEFAULT_RUN_TS):
                                   run_folder(spark, "daily_quality_job"), run_ts)
 
 
+def stale_close_runs(spark, root, threshold: int = 5):
+    """Runs of unchanged closes in each of the three vendor feeds."""
+    t = Tables(spark, root)
+    closes = {"daily_bars": _bars(spark, root).select("ticker", "date", "close")}
+    for name in ("vendor_bars", "backup_bars"):
+        closes[name] = t.read(name).select("ticker", F.col("bar_date").alias("date"), "close")
+    return stale.stale_close_runs(closes, threshold)
+
+
+def volume_outliers(spark, root):
+    """Spikes and collapses of split-adjusted volume."""
+    return outliers.volume_outliers(split_adjust(spark, root))
+
+
 # Other sources and asset classes -----------------------------------------------------
 
 def vendor_reconcile(spark, root):
     t = Tables(spark, root)
     log = reconcile.decisions(_bars(spark, root), reconcile.vendor_bars_as_source(t.vendor_bars))
+    _keep(spark, "vendor_reconcile", bars=reconcile.reconciled_bars(log), decisions=reconcile.decision_log(log))
     return reconcile.decision_log(log)
 
 
 def reconciled_bars(spark, root):
     t = Tables(spark, root)
     log = reconcile.decisions(_bars(spark, root), reconcile.vendor_bars_as_source(t.vendor_bars))
-    return reconcile.reconciled_bars(log)
+    bars = reconcile.reconciled_bars(log)
+    _keep(spark, "reconciled_bars", bars=bars)
+    return bars
 
 
 def point_in_time(spark, root):
@@ -330,11 +358,17 @@ def contract_roll(spark, root):
 
 
 def fx_cross_rates(spark, root):
-    return assets.fx_cross_rates(Tables(spark, root).fx_rates)
+    """Cross rates from usable quotes; null, conflicting and unusable ones are written as ``unusable``."""
+    fx = Tables(spark, root).fx_rates
+    _keep(spark, "fx_cross_rates", unusable=assets.fx_quotes(fx)[1])
+    return assets.fx_cross_rates(fx)
 
 
 def accrued_interest(spark, root):
-    return assets.accrued_interest(_bars(spark, root), Tables(spark, root).coupon_terms)
+    """Accrued interest of supported bonds; the others are written as ``unsupported``."""
+    terms = Tables(spark, root).coupon_terms
+    _keep(spark, "accrued_interest", unsupported=assets.bond_terms(terms)[1])
+    return assets.accrued_interest(_bars(spark, root), terms)
 
 
 # Ticks -------------------------------------------------------------------------------

@@ -33,6 +33,11 @@ VENDOR_BARS = _struct(
     ("open", D), ("high", D), ("low", D), ("close", D), ("volume", D),
 )
 
+BACKUP_BARS = _struct(
+    ("ticker", S), ("exchange", S), ("currency", S), ("bar_date", T.DateType()),
+    ("open", D), ("high", D), ("low", D), ("close", D), ("volume", D),
+)
+
 SPLIT_EVENTS = _struct(
     ("ticker", S), ("ex_date", T.DateType()), ("ratio", D), ("announced_at", T.TimestampType()),
 )
@@ -79,6 +84,7 @@ TABLES: dict[str, T.StructType] = {
     "instruments": INSTRUMENTS,
     "daily_bars": DAILY_BARS,
     "vendor_bars": VENDOR_BARS,
+    "backup_bars": BACKUP_BARS,
     "split_events": SPLIT_EVENTS,
     "dividend_events": DIVIDEND_EVENTS,
     "exchange_holidays": EXCHANGE_HOLIDAYS,
