@@ -1,8 +1,8 @@
 """Ready-to-run queries over a folder of the raw feeds.
 
 Each function takes a session and the folder holding the raw tables (``<root>/<table>
-.parquet``) and returns a lazy DataFrame; nothing is collected. Jobs that write files
-put them in a fresh folder under the session's shared ``spark.checkpoint.dir``.
+.parquet``) and returns a DataFrame. Some run small jobs while the plan is built, to size blocks
+or to write side lists. Files go to a fresh folder under the session's shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
