@@ -22,7 +22,7 @@ class ChunkTable:
     memory and changes no result.
     """
 
-    def __init__(self, segment: Callable[[list[str]], Sequence[Sequence[int]]], most_ids: int = 1_000_000):
+    def __init__(self, segment: Callable[[list[str]], Sequence[Sequence[int]]], most_ids: int = 3_000_000):
         self.segment = segment
         self.most_ids = most_ids
         self._clear()
