@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bargrade.functions.columns import is_finite
 from bargrade.schemas import PRICE_COLS
 
 FUTURE_SUFFIX = "1!"
@@ -44,12 +45,23 @@ def contract_roll(bars: DataFrame, rolls: DataFrame) -> DataFrame:
         "volume", "roll_factor")
 
 
+def roll_errors(bars: DataFrame, rolls: DataFrame) -> DataFrame:
+    """Distinct rolls that change no bar: without two positive prices, or with no bar before them."""
+    first = bars.where(F.col("ticker").endswith(FUTURE_SUFFIX)).groupBy(
+        F.expr("substring(ticker, 1, length(ticker) - 2)").alias("root")).agg(F.min("date").alias("first_bar"))
+    priced = F.coalesce((F.col("old_price") > 0) & (F.col("new_price") > 0), F.lit(False))
+    early = F.coalesce(F.col("first_bar") >= F.col("roll_date"), F.lit(True))
+    return rolls.dropDuplicates().join(first, "root", "left").select(
+        *rolls.columns, F.when(~priced, "unusable_price").when(early, "no_earlier_bar").alias("reason")).where(
+        F.col("reason").isNotNull())
+
+
 def fx_quotes(fx: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Usable quotes (all rows of a pair and day agree; none is null, NaN or not positive) and the rest."""
+    """Usable quotes (all rows of a pair and day agree on one finite rate above 0) and the rest."""
     g = fx.groupBy("rate_date", "base_ccy", "quote_ccy").agg(
         F.count("*").alias("n_rows"), F.count_if(F.col("rate").isNull()).alias("n_null"),
         F.min("rate").alias("lo"), F.max("rate").alias("hi"))
-    positive = (F.col("lo") > 0) & ~F.isnan("hi")
+    positive = (F.col("lo") > 0) & is_finite("hi")
     ok = (F.col("n_null") == 0) & (F.col("lo") == F.col("hi")) & positive
     usable = g.where(ok).select("rate_date", "base_ccy", "quote_ccy", F.col("lo").alias("rate"))
     bad = g.where(~ok).select(

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bargrade.functions.columns import false_if_null, utc_date, utc_minute, utc_seconds_of_day
+from bargrade.functions.columns import false_if_null, is_finite, utc_date, utc_minute, utc_seconds_of_day
 from bargrade.operators.score import grade
 
 # Target ticks per block: about the most ticks one window partition should hold.
@@ -212,6 +212,35 @@ def intraday_bars(ticks: DataFrame) -> DataFrame:
     return minute_bars(distinct_ticks(ticks).where(is_print()))
 
 
+def dollar_bars(ticks: DataFrame, bar_value: float = 10_000_000) -> DataFrame:
+    """Bars that each hold about ``bar_value`` of trading, from prints in (event_time, seq) order.
+
+    A print belongs to bar ``k`` when the ticker's earlier prints are worth ``k`` times ``bar_value`` or
+    more, but not ``k + 1`` times. Values are decimals of 4 places, so running totals are exact. They run
+    within each minute and start from the totals of the ticker's earlier minutes, which keeps a hot
+    ticker out of a single task.
+    """
+    if not bar_value > 0:
+        raise ValueError("bar_value must be positive")
+    prints = distinct_ticks(ticks).where(is_print() & (F.col("last") > 0) & is_finite(F.col("last") * F.col("size")))
+    prints = prints.select("ticker", "seq", "event_time", "last", "size", utc_minute(F.col("event_time")).alias("minute"),
+                           (F.col("last") * F.col("size")).cast("decimal(28,4)").alias("value"))
+    nothing = F.lit(0).cast("decimal(38,4)")
+    earlier = (Window.unboundedPreceding, -1)
+    minutes = prints.groupBy("ticker", "minute").agg(F.sum("value").alias("total"))
+    minutes = minutes.select("ticker", "minute", F.coalesce(
+        F.sum("total").over(Window.partitionBy("ticker").orderBy("minute").rowsBetween(*earlier)), nothing).alias("before"))
+    within = Window.partitionBy("ticker", "minute").orderBy("event_time", "seq").rowsBetween(*earlier)
+    prints = prints.withColumn("within", F.coalesce(F.sum("value").over(within), nothing)).join(minutes, ["ticker", "minute"])
+    order = F.struct("event_time", "seq")
+    bar = F.expr(f"(before + within) div CAST('{bar_value}' AS DECIMAL(28,4))")
+    return prints.groupBy("ticker", bar.alias("bar")).agg(
+        F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time"),
+        F.min_by("last", order).alias("open"), F.max("last").alias("high"), F.min("last").alias("low"),
+        F.max_by("last", order).alias("close"), F.sum("size").alias("volume"),
+        F.sum("value").cast("double").alias("traded_value"), F.count("*").alias("n_prints"))
+
+
 def tick_bar_reconcile(ticks: DataFrame, bars: DataFrame, threshold: float = 0.005) -> DataFrame:
     """Daily close and volume of regular-session prints beside the daily bar of the
     same ticker and UTC date."""

@@ -37,16 +37,18 @@ class DailyRun:
     """One consistent run of the daily plan over raw bars and corporate actions.
 
     ``bars`` may be given instead of ``raw`` when the normalised bars already exist
-    (for example a look-back period of them). Every property is a lazy DataFrame.
+    (for example a look-back period of them), and ``adjusted`` when they were adjusted in
+    another way than for splits and dividends. Every property is a lazy DataFrame.
     """
 
     def __init__(self, raw: DataFrame | None = None, splits: DataFrame | None = None,
                  dividends: DataFrame | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                 bars: DataFrame | None = None, windows=(20, 60)):
+                 bars: DataFrame | None = None, windows=(20, 60), adjusted: DataFrame | None = None):
         if raw is None and bars is None:
             raise ValueError("give raw bars or normalised bars")
         self._raw = raw
         self._bars = bars
+        self._adjusted = adjusted
         self.splits = splits
         self.dividends = dividends
         self.run_ts = run_ts
@@ -62,11 +64,11 @@ class DailyRun:
 
     @cached_property
     def adjusted(self) -> DataFrame:
-        return self.adjustment.bars()
+        return self._adjusted if self._adjusted is not None else self.adjustment.bars(keep_next_date=True)
 
     @cached_property
     def aligned(self) -> DataFrame:
-        return align_weekdays(self.adjustment.bars(keep_next_date=True))
+        return align_weekdays(self.adjusted)
 
     @cached_property
     def filled(self) -> DataFrame:

@@ -127,13 +127,19 @@ def daily_quality_job(spark: SparkSession, raw: DataFrame, splits: DataFrame | N
 KEY_SEP = "\u001f"
 
 
-def _keyed(df: DataFrame, tag: F.Column) -> DataFrame:
+def keyed(df: DataFrame, tag: F.Column) -> DataFrame:
     """Replace ``ticker`` by the composite key; both parts are upper-cased so that the
     events' ticker normalisation leaves the key unchanged."""
     return df.withColumn("ticker", F.concat_ws(KEY_SEP, ticker_key("ticker"), F.upper(tag)))
 
 
-def _split_key(df: DataFrame, name: str) -> DataFrame:
+def for_each(events: DataFrame, tags) -> DataFrame:
+    """Every event once per tag, under the composite key."""
+    copies = events.withColumn("_tag", F.explode(F.array(*[F.lit(t) for t in tags])))
+    return keyed(copies, F.col("_tag")).drop("_tag")
+
+
+def split_key(df: DataFrame, name: str) -> DataFrame:
     parts = F.split(F.col("ticker"), KEY_SEP)
     return df.withColumn(name, F.lower(parts[1])).withColumn("ticker", parts[0])
 
@@ -151,12 +157,9 @@ def scorecard_by_period(raw: DataFrame, splits: DataFrame, dividends: DataFrame,
     bars = normalize_bars(raw)
     tags = F.array_compact(F.array(*[F.when(period_filter(p, as_of), F.lit(p)) for p in periods]))
     pbars = bars.withColumn("_p", F.explode(tags))
-    pbars = _keyed(pbars, F.col("_p")).drop("_p")
-    every = F.explode(F.array(*[F.lit(p) for p in periods]))
-    ps = _keyed(splits.withColumn("_p", every), F.col("_p")).drop("_p")
-    pd = _keyed(dividends.withColumn("_p", every), F.col("_p")).drop("_p")
-    run = DailyRun(bars=pbars, splits=ps, dividends=pd)
-    sc = _split_key(run.scorecard, "period")
+    pbars = keyed(pbars, F.col("_p")).drop("_p")
+    run = DailyRun(bars=pbars, splits=for_each(splits, periods), dividends=for_each(dividends, periods))
+    sc = split_key(run.scorecard, "period")
     return sc.select("ticker", "period", "n_rows", "overall", "grade", "status")
 
 
@@ -178,9 +181,9 @@ def score_runs(raw: DataFrame, splits: DataFrame, dividends: DataFrame,
     s = splits.withColumn("_m", F.explode(F.filter(runs, lambda m: m >= F.col("ex_date"))))
     d = dividends.withColumn("_m", F.explode(F.filter(runs, lambda m: m >= F.col("ex_date"))))
     tag = F.col("_m").cast("string")
-    run = DailyRun(bars=_keyed(b, tag).drop("_m"), splits=_keyed(s, tag).drop("_m"),
-                   dividends=_keyed(d, tag).drop("_m"))
-    sc = _split_key(run.scorecard, "_m")
+    run = DailyRun(bars=keyed(b, tag).drop("_m"), splits=keyed(s, tag).drop("_m"),
+                   dividends=keyed(d, tag).drop("_m"))
+    sc = split_key(run.scorecard, "_m")
     return sc.select("ticker", F.to_timestamp(F.col("_m")).alias("run_ts"), "overall", "grade")
 
 

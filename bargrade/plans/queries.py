@@ -12,10 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bargrade.operators import assets, calendar, fill, fundamentals, outliers, profile, reconcile, returns, score, stale, ticks
+from bargrade.functions.columns import nan_to_null
+from bargrade.operators import (
+    assets, calendar, fill, fundamentals, outliers, profile, reconcile, research, returns, score, stale, ticks, vendors)
 from bargrade.operators import validate as checks
-from bargrade.plans import jobs
+from bargrade.plans import comparisons, instruments, jobs
 from bargrade.plans.daily import DEFAULT_RUN_TS, DailyRun
+from bargrade.schemas import BAR_COLS
 from bargrade.session import run_folder
 from bargrade.sources import bars as sources
 from bargrade.sources.tables import Tables
@@ -46,6 +49,13 @@ def _keep(spark: SparkSession, query: str, **tables: DataFrame) -> None:
         rows.write.parquet(f"{folder}/{name}")
 
 
+def _feeds(t: Tables, names=("daily_bars", "vendor_bars", "backup_bars")) -> dict[str, DataFrame]:
+    """The three vendors' bars in one shape, the most trusted first, under the given names."""
+    others = [b.select("ticker", F.col("bar_date").alias("date"), *[nan_to_null(c).alias(c) for c in BAR_COLS])
+              for b in (t.vendor_bars, t.backup_bars)]
+    return dict(zip(names, (sources.normalize_bars(t.daily_bars), *others)))
+
+
 def bars_load(spark, root, tickers: list[str] | None = None):
     """Normalised bars of the requested tickers; those without a row are written as ``missing``."""
     loaded, missing = sources.load_bars(Tables(spark, root).daily_bars, tickers)
@@ -313,10 +323,7 @@ def daily_quality_job(spark, root, run_ts: dt.datetime = DEFAULT_RUN_TS):
 def stale_close_runs(spark, root, threshold: int = 5):
     """Runs of unchanged closes in each of the three vendor feeds."""
     t = Tables(spark, root)
-    closes = {"daily_bars": _bars(spark, root).select("ticker", "date", "close")}
-    for name in ("vendor_bars", "backup_bars"):
-        closes[name] = t.read(name).select("ticker", F.col("bar_date").alias("date"), "close")
-    return stale.stale_close_runs(closes, threshold)
+    return stale.stale_close_runs(_feeds(t), threshold)
 
 
 def volume_outliers(spark, root):
@@ -324,6 +331,66 @@ def volume_outliers(spark, root):
     return outliers.volume_outliers(split_adjust(spark, root))
 
 
+def consensus_bars(spark, root):
+    """One bar table agreed between three vendors; fields in dispute are written as ``disagreements``."""
+    folder = run_folder(spark, "consensus_bars")
+    vendors.decide(_feeds(Tables(spark, root))).write.parquet(f"{folder}/decisions")
+    decided = spark.read.parquet(f"{folder}/decisions")
+    vendors.disagreements(decided).write.parquet(f"{folder}/disagreements")
+    vendors.consensus_bars(decided).write.parquet(f"{folder}/bars")
+    return spark.read.parquet(f"{folder}/bars")
+
+
+def split_evidence(spark, root):
+    t = Tables(spark, root)
+    return vendors.split_evidence(_feeds(t), t.split_events)
+
+
+def cross_vendor_scorecard(spark, root):
+    """Scores of the three vendors' bars, named ``a``, ``b`` and ``c`` in order of trust."""
+    t = Tables(spark, root)
+    return comparisons.cross_vendor_scorecard(_feeds(t, "abc"), t.split_events, t.dividend_events)
+
+
+def restatement_impact(spark, root):
+    t = Tables(spark, root)
+    return comparisons.restatement_impact(t.daily_bars, t.split_events, t.dividend_events)
+
+
+def pretrade_gate(spark, root, tickers: list[str] | None = None, as_of: dt.date = AS_OF, period: str = "2y"):
+    t = Tables(spark, root)
+    return instruments.pretrade_gate(t.daily_bars, t.split_events, t.dividend_events, t.instruments,
+                                     t.exchange_holidays, as_of, period, tickers)
+
+
+def cross_asset_job(spark, root):
+    t = Tables(spark, root)
+    return instruments.cross_asset_job(spark, t.daily_bars, t.instruments, t.split_events, t.dividend_events,
+                                       t.contract_rolls, t.coupon_terms, run_folder(spark, "cross_asset_job"))
+
+
+# Research ----------------------------------------------------------------------------
+
+def common_currency_bars(spark, root, target: str = "USD"):
+    t = Tables(spark, root)
+    last = t.daily_bars.agg(F.to_date(F.max("bar_time"))).first()[0] or AS_OF
+    return research.common_currency_bars(_run(spark, root).clean_bars, t.instruments, t.fx_rates, last, target)
+
+
+def survivorship_bias(spark, root):
+    """Only equities are cleaned, as no other ticker counts."""
+    t = Tables(spark, root)
+    equities = t.instruments.where("asset_class = 'equity'")
+    keys = equities.select(sources.ticker_key("ticker").alias("ticker"))
+    run = DailyRun(bars=_bars(spark, root).join(keys, "ticker", "left_semi"), splits=t.split_events, dividends=t.dividend_events)
+    return research.survivorship_bias(run.clean_bars, equities)
+
+
+def backtest_panel(spark, root):
+    t = Tables(spark, root)
+    return research.backtest_panel(t.daily_bars, _run(spark, root).clean_bars, t.fundamental_revisions)
+
+
 # Other sources and asset classes -----------------------------------------------------
 
 def vendor_reconcile(spark, root):
@@ -389,6 +456,10 @@ def intraday_scorecard(spark, root):
     return ticks.intraday_scorecard(Tables(spark, root).quote_ticks)
 
 
+def dollar_bars(spark, root, bar_value: float = 10_000_000):
+    return ticks.dollar_bars(Tables(spark, root).quote_ticks, bar_value)
+
+
 def tick_bar_reconcile(spark, root):
     return ticks.tick_bar_reconcile(Tables(spark, root).quote_ticks, _bars(spark, root))
 

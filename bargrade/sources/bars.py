@@ -37,13 +37,13 @@ def standardize_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def version_order() -> Column:
-    """Order of the versions of one key: latest ``received_at`` first; between rows
-    received at the same instant, the one with more non-null values, then the larger
-    values. The choice is deterministic, so reruns and recomputed tasks agree."""
+def version_order(first: Column | None = None) -> Column:
+    """Order of the versions of one key: latest ``received_at`` first (or the greatest
+    ``first``); between rows equal in that, the one with more non-null values, then the
+    larger values. The choice is deterministic, so reruns and recomputed tasks agree."""
     n_present = sum((F.col(c).isNotNull().cast("int") for c in BAR_COLS), F.lit(0))
     low = F.lit(float("-inf"))
-    return F.struct(F.col("received_at"), n_present, *[F.coalesce(F.col(c), low) for c in BAR_COLS])
+    return F.struct(F.col("received_at") if first is None else first, n_present, *[F.coalesce(F.col(c), low) for c in BAR_COLS])
 
 
 def latest_per_key(rows: DataFrame, keep_received_at: bool = False) -> DataFrame:

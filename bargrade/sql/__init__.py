@@ -7,6 +7,8 @@ views under their table names. Placeholders expand to shared statements:
   split- and dividend-adjusted bars, and the aligned, filled and enriched series;
 * ``{scorecard}``: the quality scorecard; ``{period_scorecard}``: the scorecard of every
   ticker and look-back period;
+* ``{feeds}``: the three vendors' bars; ``{vendor_scorecard}``: the scorecard of every ticker and vendor;
+* ``{first_series}``, ``{two_year_series}``: the clean series of the bars as first delivered, and of two years;
 * ``{fill_audit}``: the cell-level fill audit; ``{vendor_cells}``: both vendors' values per
   key and field; ``{normalized_bars_known}``: the normalised bars as known at the end of
   2024-06-30 UTC;
@@ -202,11 +204,33 @@ PERIODS = """(SELECT * FROM (VALUES ('1mo', 1), ('3mo', 3), ('6mo', 6), ('1y', 1
   ('10y', 120), ('ytd', NULL), ('max', NULL)) t(period, months))"""
 
 
+# The three vendors' bars in one table, named a, b and c in order of trust.
+FEEDS = """(
+  SELECT 'a' AS feed, ticker, date, open, high, low, close, volume FROM {normalized_bars}
+  UNION ALL
+  SELECT feed, ticker, bar_date, CASE WHEN NOT isnan(open) THEN open END, CASE WHEN NOT isnan(high) THEN high END,
+         CASE WHEN NOT isnan(low) THEN low END, CASE WHEN NOT isnan(close) THEN close END,
+         CASE WHEN NOT isnan(volume) THEN volume END
+  FROM (SELECT 'b' AS feed, ticker, bar_date, open, high, low, close, volume FROM vendor_bars
+        UNION ALL SELECT 'c', ticker, bar_date, open, high, low, close, volume FROM backup_bars)
+)"""
+
+
+def keyed_scorecard(bars: str, keys: str) -> str:
+    """The quality scorecard of ``bars``, whose ticker is the ticker and an upper-cased key joined by a unit
+    separator. Every corporate action counts for each key of the table ``keys``."""
+    text = (HERE / "quality_scorecard.sql").read_text()
+    text = text.replace("{clean_series}", CLEAN_SERIES).replace("{adjusted_bars}", ADJUSTED_BARS)
+    text = text.replace("{normalized_bars}", bars)
+    for table, value in (("split_events", "ratio"), ("dividend_events", "amount")):
+        text = text.replace(f"FROM {table}", f"""FROM (SELECT upper(trim(e.ticker)) || chr(31) || upper(k.key) AS ticker,
+      e.ex_date, e.{value} FROM {table} e, {keys} k(key))""")
+    return "(\n" + text + "\n)"
+
+
 def period_scorecard() -> str:
-    """The quality scorecard of every (ticker, period): the series key is the ticker and the
-    upper-cased period joined by a unit separator. Bars are cut to the period before any
-    adjustment, and every corporate action of the ticker is keyed to every period."""
-    keyed_bars = f"""(
+    """The scorecard of every ticker and look-back period. Bars are cut to the period before any adjustment."""
+    bars = f"""(
       SELECT nb.ticker || chr(31) || upper(p.period) AS ticker, nb.date, nb.open, nb.high, nb.low, nb.close,
              nb.volume, nb.received_at
       FROM {NORMALIZED_BARS} nb, {PERIODS} p
@@ -214,19 +238,29 @@ def period_scorecard() -> str:
         AND CASE WHEN p.period = 'ytd' THEN nb.date >= DATE '2024-01-01' WHEN p.period = 'max' THEN true
                  ELSE nb.date > CAST(DATE '2024-12-31' - to_months(p.months) AS DATE) END
     )"""
-    text = (HERE / "quality_scorecard.sql").read_text()
-    text = text.replace("{clean_series}", CLEAN_SERIES).replace("{adjusted_bars}", ADJUSTED_BARS)
-    text = text.replace("{normalized_bars}", keyed_bars)
-    text = text.replace("FROM split_events", f"""FROM (SELECT upper(trim(s.ticker)) || chr(31) || upper(p.period) AS ticker,
-      s.ex_date, s.ratio FROM split_events s, {PERIODS} p)""")
-    text = text.replace("FROM dividend_events", f"""FROM (SELECT upper(trim(d.ticker)) || chr(31) || upper(p.period) AS ticker,
-      d.ex_date, d.amount FROM dividend_events d, {PERIODS} p)""")
-    return "(\n" + text + "\n)"
+    return keyed_scorecard(bars, f"(SELECT period FROM {PERIODS})")
+
+
+def vendor_scorecard() -> str:
+    """The scorecard of every ticker and vendor."""
+    feeds = FEEDS.replace("{normalized_bars}", NORMALIZED_BARS)
+    return keyed_scorecard(f"(SELECT * REPLACE (ticker || chr(31) || upper(feed) AS ticker) FROM {feeds})",
+                           "(VALUES ('a'), ('b'), ('c'))")
+
+
+def series_of(bars: str) -> str:
+    """The clean series computed from other bars than the normalised ones."""
+    return CLEAN_SERIES.replace("{adjusted_bars}", ADJUSTED_BARS).replace("{normalized_bars}", bars)
+
+
+# The bars as first delivered, and those of the two years up to 2024-12-31.
+FIRST_BARS = NORMALIZED_BARS.replace("(received_at,", "(-epoch_us(received_at),")
+TWO_YEAR_BARS = f"(SELECT * FROM {NORMALIZED_BARS} WHERE date > DATE '2022-12-31' AND date <= DATE '2024-12-31')"
 
 
 # Statements other statements may use whole, as ``{name}``.
 INCLUDABLE = ("intraday_bars", "return_histogram", "excess_kurtosis", "clean_bars", "stream_validate",
-              "stream_outliers")
+              "stream_outliers", "fx_cross_rates", "point_in_time")
 
 
 def expand(sql: str) -> str:
@@ -235,7 +269,10 @@ def expand(sql: str) -> str:
         sql = sql.replace("{" + name + "}", "(\n" + (HERE / f"{name}.sql").read_text() + "\n)")
     if "{period_scorecard}" in sql:
         sql = sql.replace("{period_scorecard}", period_scorecard())
-    return (sql.replace("{scorecard}", scorecard).replace("{fill_audit}", FILL_AUDIT)
+    if "{vendor_scorecard}" in sql:
+        sql = sql.replace("{vendor_scorecard}", vendor_scorecard())
+    sql = sql.replace("{first_series}", series_of(FIRST_BARS)).replace("{two_year_series}", series_of(TWO_YEAR_BARS))
+    return (sql.replace("{feeds}", FEEDS).replace("{scorecard}", scorecard).replace("{fill_audit}", FILL_AUDIT)
             .replace("{vendor_cells}", VENDOR_CELLS)
             .replace("{normalized_bars_known}", NORMALIZED_BARS_KNOWN).replace("{clean_series}", CLEAN_SERIES)
             .replace("{adjusted_bars}", ADJUSTED_BARS).replace("{normalized_bars}", NORMALIZED_BARS))

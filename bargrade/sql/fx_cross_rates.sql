@@ -2,7 +2,7 @@
 -- alphabetically first common currency.
 WITH g AS (SELECT rate_date, base_ccy, quote_ccy, count(*) AS n, count(rate) AS nn, min(rate) AS lo, max(rate) AS hi
            FROM fx_rates GROUP BY rate_date, base_ccy, quote_ccy),
-u AS (SELECT rate_date, base_ccy, quote_ccy, lo AS rate FROM g WHERE n = nn AND lo = hi),
+u AS (SELECT rate_date, base_ccy, quote_ccy, lo AS rate FROM g WHERE n = nn AND lo = hi AND lo > 0 AND isfinite(lo)),
 e AS (SELECT rate_date, base_ccy AS a, quote_ccy AS b, rate, 0 AS inv FROM u
       UNION ALL SELECT rate_date, quote_ccy, base_ccy, 1 / rate, 1 FROM u),
 -- A quote in the asked direction wins over the inverse of the opposite quote.

@@ -10,7 +10,7 @@ from bargrade.plans import queries
 from bargrade.sql import oracle_queries
 from compare import assert_same_rows
 
-TABLES = ("instruments", "daily_bars", "vendor_bars", "split_events", "dividend_events",
+TABLES = ("instruments", "daily_bars", "vendor_bars", "backup_bars", "split_events", "dividend_events",
           "exchange_holidays", "quote_ticks", "fundamental_revisions", "fx_rates", "coupon_terms",
           "contract_rolls", "bar_batches")
 
