@@ -7,35 +7,47 @@ the greatest event time of all ticks with a smaller ``seq``. Spark's watermark a
 per micro-batch, so the results would depend on batch boundaries; instead every
 micro-batch is processed with ``foreachBatch`` against state carried in tables:
 
-* ``seen``: distinct seqs already emitted (the validation output itself), used to drop
-  repeated deliveries that arrive in a later batch;
+* the ticks validated so far, to drop repeated deliveries that arrive in a later batch;
 * the running maximum event time;
-* per ticker, the last ``window - 1`` finalised usable ticks (rolling context) and the
-  usable ticks not yet final;
+* per ticker, the last finalised usable ticks (rolling context) and those not yet final;
 * per (ticker, minute), partial bars of minutes that can still change.
 
 A usable tick is final once no future on-time tick can sort before it in (event time,
 seq) order: future on-time ticks have event times at or after ``max - lateness``, so
-every pending tick at or before that horizon is final. Every output and state version
-is written under the micro-batch id with overwrite, so a batch re-run after a restart
-replaces exactly what it wrote before. ``finish()`` finalises everything pending once
-the input is complete.
+every pending tick at or before that horizon is final.
+
+**Restarts.** Each micro-batch replaces its own outputs and writes its state beside its
+predecessor's, which a repeated batch reads again. A commit is recorded last, and only
+committed outputs are read. ``finish()`` writes what is still pending as the closing of
+the last micro-batch and leaves the state alone. It can therefore be repeated, and ticks
+that arrive afterwards continue as if it had never run: its outputs no longer count then.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bargrade.functions.columns import false_if_null, with_rolling_robust_score, utc_minute
-from bargrade.operators.ticks import is_print, session_of, with_block
+from bargrade.functions.columns import false_if_null, utc_minute, with_rolling_robust_score
+from bargrade.operators.ticks import ROWS_PER_BLOCK, is_print, session_of, with_block
 from bargrade.schemas import QUOTE_TICKS
 
 LATENESS = dt.timedelta(minutes=5)
 WINDOW, MIN_PERIODS, THRESHOLD = 63, 20, 3.5
+MINUTE = 60_000_000  # microseconds
+
+TICK = "seq long, ticker string, event_time timestamp"
+ROUTED = f"{TICK}, valid boolean, modified_z double, route string, reason string"
+ROUTES = ("alert", "clean", "late")
+OUTPUTS = {
+    "validated": f"{TICK}, crossed boolean, missing_quote boolean, bad_last boolean, bad_size boolean, valid boolean",
+    "outliers": f"{TICK}, mid double, ret double, modified_z double, is_outlier boolean",
+    **{f"routes/{r}": ROUTED for r in ROUTES},
+    "minute_bars": "ticker string, minute timestamp, session string, open double, high double, low double, "
+                   "close double, volume double, n_prints long",
+}
 
 
 def read_tick_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -73,108 +85,138 @@ def with_prior_max(df: DataFrame, seed: F.Column, block: int | None = None) -> D
     return b.withColumn("prior_max", F.greatest("_in", "_before", seed)).drop("_blk", "_in", "_before")
 
 
+def in_series_blocks(ticks: DataFrame, rows_per_block: int, carried: int) -> DataFrame:
+    """Cut each ticker's ticks, in time order, into blocks that start with copies of the rows before them.
+
+    Adds ``block``, and ``copied`` for the up to ``carried`` leading copies, so that a trailing window
+    inside a block sees all it needs and no task holds a whole busy ticker. A tick's position is its rank
+    within its minute plus the ticks of the earlier minutes.
+    """
+    if rows_per_block < carried:
+        raise ValueError("a block must hold at least the carried rows")
+    ticks = ticks.withColumn("_minute", utc_minute(F.col("event_time")))
+    earlier = Window.partitionBy("ticker").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = ticks.groupBy("ticker", "_minute").agg(F.count("*").alias("_n")).select(
+        "ticker", "_minute", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("ticker", "_minute").orderBy("event_time", "seq"))
+    ticks = ticks.withColumn("_rank", rank).join(minutes, ["ticker", "_minute"])
+    position = F.col("_before") + F.col("_rank") - 1
+    block = F.floor(position / rows_per_block)
+    own = F.struct(block.alias("block"), F.lit(False).alias("copied"))
+    following = F.when(F.pmod(position, F.lit(rows_per_block)) >= rows_per_block - carried,
+                       F.struct((block + 1).alias("block"), F.lit(True).alias("copied")))
+    return ticks.select("*", F.inline(F.array_compact(F.array(own, following)))).drop("_minute", "_before", "_rank")
+
+
 class TickStreamJob:
-    """Runs the tick stream into ``out_dir`` with its checkpoint and state under it."""
+    """Runs the tick stream into ``out_dir`` with its checkpoint and state under it.
+
+    ``scores`` and ``bars`` switch off what is not needed: outliers with routes, and minute bars. Keep
+    them as they are over the life of ``out_dir``.
+    """
 
     def __init__(self, spark: SparkSession, source: str, out_dir: str, max_files: int | None = None,
-                 lateness: dt.timedelta = LATENESS):
+                 lateness: dt.timedelta = LATENESS, scores: bool = True, bars: bool = True,
+                 rows_per_block: int = ROWS_PER_BLOCK):
         self.spark = spark
         self.source = source
         self.out = out_dir.rstrip("/")
         self.max_files = max_files
-        self.lateness_s = int(lateness.total_seconds())
+        self.lateness = int(lateness.total_seconds() * 1_000_000)
+        self.scores, self.bars = scores, bars
+        self.rows_per_block = rows_per_block
+
+    # Tables ------------------------------------------------------------------------
+    # Micro-batch n writes version 2n of each output, and its closing by finish() version 2n + 1.
 
-    # Paths -------------------------------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
-    def _write(self, df: DataFrame, name: str, batch: int) -> None:
-        """Replace what ``batch`` wrote to a table, then record that this version exists, even if it is empty."""
-        version = self.spark.range(1).select(F.lit(batch).alias("batch"))
-        for rows, path in ((df.withColumn("batch", F.lit(batch)), name),
-                           (version.withColumn("written", F.lit(True)), f"_versions/{name}")):
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch").parquet(self.path(path)))
-
-    def _read(self, name: str, before: int) -> DataFrame | None:
-        """What batches before ``before`` wrote, or None if the table has no file yet."""
-        try:
-            df = self.spark.read.parquet(self.path(name))
-        except AnalysisException as e:
-            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            return None
-        return df.where(F.col("batch") < before)
-
-    def _state(self, name: str, before: int) -> DataFrame | None:
-        """The latest version of a state table written by a batch before ``before``."""
-        df, versions = self._read(name, before), self._read(f"_versions/{name}", before)
-        if df is None or versions is None:
-            return None
-        last = versions.agg(F.max("batch")).first()[0]
-        return None if last is None else df.where(F.col("batch") == last).drop("batch")
+    def _write(self, df: DataFrame, name: str, version: int) -> None:
+        """Replace what this version wrote to an output."""
+        (df.withColumn("version", F.lit(version)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self.path(name)))
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(f"{OUTPUTS[name]}, version long").parquet(self.path(name))
+
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        """The rows written to a folder of the job that the next batch overwrites, and read back."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
+
+    def _state(self, name: str, batch: int) -> str:
+        """Where a micro-batch keeps a state table: two folders in turn, so that its predecessor's stays."""
+        return f"_state/{name}/{batch % 2}"
+
+    def _with_state(self, df: DataFrame, name: str, prior: int) -> DataFrame:
+        """The rows together with the state that micro-batch ``prior`` left, if there was one."""
+        if prior < 0:
+            return df
+        return self.spark.read.parquet(self.path(self._state(name, prior))).select(df.columns).unionByName(df)
+
+    def _commit(self, version: int) -> None:
+        self.spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("append").parquet(self.path("_commits"))
+
+    def _committed(self) -> DataFrame:
+        return self.spark.read.schema("version long").parquet(self.path("_commits"))
 
     # One micro-batch ---------------------------------------------------------------
-    def process(self, batch_df: DataFrame, batch_id: int, final: bool = False) -> None:
-        spark = self.spark
-        seen = self._read("validated", batch_id)
-        fresh = batch_df.dropDuplicates(["seq"])
-        if seen is not None:
-            bounds = fresh.agg(F.min("seq"), F.max("seq")).first()
-            if bounds[0] is not None:
-                prior = seen.where(F.col("seq").between(bounds[0], bounds[1])).select("seq")
-                fresh = fresh.join(prior, "seq", "left_anti")
-        mx = self._state("maxtime", batch_id)
-        seed = mx.first()[0] if mx is not None else None
-        seed_col = F.lit(seed).cast("timestamp")
-        ticks = with_prior_max(fresh, seed_col)
-        late = false_if_null(F.col("event_time") < F.col("prior_max") - F.make_dt_interval(secs=F.lit(self.lateness_s)))
+    def process(self, batch_df: DataFrame, batch_id: int) -> None:
+        self._process(batch_df, batch_id, closing=False)
+
+    def _process(self, arrived: DataFrame, batch: int, closing: bool) -> None:
+        version, prior = (2 * batch + 1, batch) if closing else (2 * batch, batch - 1)
+        fresh = arrived.dropDuplicates(["seq"])
+        lo, hi = arrived.agg(F.min("seq"), F.max("seq")).first()
+        if prior >= 0 and lo is not None:
+            seen = self._read("validated").where((F.col("version") < version) & F.col("seq").between(lo, hi))
+            fresh = fresh.join(seen.select("seq"), "seq", "left_anti")
+        fresh = self._stored(fresh, "_scratch/fresh")
+
+        before = None if prior < 0 else self.spark.read.parquet(self.path(self._state("latest", prior))).first()[0]
+        newest = fresh.agg(F.max(F.unix_micros("event_time"))).first()[0]
+        latest = max((t for t in (before, newest) if t is not None), default=None)
+        horizon = None if closing or latest is None else latest - self.lateness
+
+        ticks = with_prior_max(fresh, F.timestamp_micros(F.lit(before).cast("long")))
+        late = false_if_null(F.unix_micros("event_time") < F.unix_micros("prior_max") - self.lateness)
         ticks = validation_flags(ticks.withColumn("late", late))
         ticks = ticks.withColumn("usable", ~F.col("late") & ~F.col("missing_quote") & ~F.col("crossed"))
-        tick_dir = self.path(f"_batch/{batch_id}")
-        ticks.write.mode("overwrite").parquet(tick_dir)
-        ticks = spark.read.parquet(tick_dir)
-
+        ticks = self._stored(ticks, "_scratch/ticks")
         self._write(ticks.select("seq", "ticker", "event_time", "crossed", "missing_quote", "bad_last",
-                                 "bad_size", "valid"), "validated", batch_id)
-        new_max = ticks.agg(F.max("event_time")).first()[0]
-        top = max([t for t in (seed, new_max) if t is not None], default=None)
-        self._write(spark.createDataFrame([(top,)], "maxtime timestamp"), "maxtime", batch_id)
-        horizon = None if final or top is None else top - dt.timedelta(seconds=self.lateness_s)
-        self._score(ticks, batch_id, horizon)
-        self._bars(ticks, batch_id, horizon)
-
-    def _score(self, ticks: DataFrame, batch_id: int, horizon) -> None:
-        """Rolling robust scores of finalised usable ticks; routes of all ticks."""
-        cols = ["ticker", "seq", "event_time", "mid", "ret", "ctx", "valid"]
+                                 "bad_size", "valid"), "validated", version)
+
+        states = {"latest": self.spark.range(1).select(F.lit(latest).cast("long").alias("latest"))}
+        if self.scores:
+            states["rolling"] = self._score(ticks, version, prior, horizon)
+        if self.bars:
+            states["open_minutes"] = self._bars(ticks, version, prior, horizon)
+        if not closing:
+            for name, rows in states.items():
+                self._stored(rows, self._state(name, batch))
+        self._commit(version)
+
+    def _score(self, ticks: DataFrame, version: int, prior: int, horizon: int | None) -> DataFrame:
+        """Write rolling robust scores of finalised usable ticks and routes of all ticks; return what to carry on."""
         new = ticks.where("usable").select(
             "ticker", "seq", "event_time", ((F.col("bid") + F.col("ask")) / 2).alias("mid"),
             F.lit(None).cast("double").alias("ret"), F.lit(False).alias("ctx"), "valid")
-        state = self._state("rolling", batch_id)
-        pool = new if state is None else state.select(*cols).unionByName(new)
-        is_final = F.lit(True) if horizon is None else (F.col("event_time") <= F.lit(horizon))
-        pool = pool.withColumn("final", F.col("ctx") | is_final)
-        w = Window.partitionBy("ticker").orderBy("event_time", "seq")
+        pool = self._with_state(new, "rolling", prior)
+        is_final = F.lit(True) if horizon is None else F.unix_micros("event_time") <= horizon
         # Pending rows are scored only once final; context rows come first in the order.
-        fin = pool.where("final")
+        fin = in_series_blocks(pool.where(F.col("ctx") | is_final), self.rows_per_block, WINDOW)
+        w = Window.partitionBy("ticker", "block").orderBy("event_time", "seq")
         fin = fin.withColumn("_prev", F.lag("mid").over(w)).withColumn(
             "ret", F.when(F.col("ctx"), F.col("ret")).otherwise(F.log(F.col("mid") / F.col("_prev"))))
         fin = with_rolling_robust_score(fin, "ret", w.rowsBetween(-(WINDOW - 1), 0), MIN_PERIODS, "_z")
         # A tick's own return decides its score; a null return (a ticker's first tick) has 0.
         fin = fin.withColumn("modified_z", F.when(F.col("ret").isNull(), F.lit(0.0)).otherwise(F.col("_z")))
         fin = fin.withColumn("is_outlier", F.abs("modified_z") > THRESHOLD)
-        fin_dir = self.path(f"_final/{batch_id}")
-        fin.write.mode("overwrite").parquet(fin_dir)
-        fin = self.spark.read.parquet(fin_dir)
+        fin = self._stored(fin.where(~F.col("copied")), "_scratch/final")
         emitted = fin.where(~F.col("ctx"))
         self._write(emitted.select("seq", "ticker", "event_time", "mid", "ret", "modified_z", "is_outlier"),
-                    "outliers", batch_id)
-        keep = fin.withColumn("_r", F.row_number().over(
-            Window.partitionBy("ticker").orderBy(F.col("event_time").desc(), F.col("seq").desc())))
-        context = keep.where(F.col("_r") < WINDOW).select(
-            "ticker", "seq", "event_time", "mid", "ret", F.lit(True).alias("ctx"), "valid")
-        pending = pool.where(~F.col("final")).select(*cols)
-        self._write(context.unionByName(pending), "rolling", batch_id)
+                    "outliers", version)
 
         # Routes: ticks that are not usable are decided now; usable ones when final.
         now = ticks.where(~F.col("usable")).select(
@@ -188,34 +230,33 @@ class TickStreamJob:
         routed = routed.withColumn("reason", reason).withColumn(
             "route", F.when(F.col("late"), "late").when(F.col("reason").isNotNull(), "alert").otherwise("clean"))
         routed = routed.select("seq", "ticker", "event_time", "valid", "modified_z", "route", "reason")
-        for r in ("alert", "clean", "late"):
-            self._write(routed.where(F.col("route") == r), f"routes/{r}", batch_id)
+        for r in ROUTES:
+            self._write(routed.where(F.col("route") == r), f"routes/{r}", version)
 
-    def _bars(self, ticks: DataFrame, batch_id: int, horizon) -> None:
-        """Partial minute bars merged with open minutes; closed minutes are emitted once."""
+        newest = Window.partitionBy("ticker").orderBy(F.col("event_time").desc(), F.col("seq").desc())
+        context = fin.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") < WINDOW)
+        return context.withColumn("ctx", F.lit(True)).select(pool.columns).unionByName(
+            pool.where(~(F.col("ctx") | is_final)))
+
+    def _bars(self, ticks: DataFrame, version: int, prior: int, horizon: int | None) -> DataFrame:
+        """Merge partial minute bars with open minutes and write those that closed; return the others."""
+        order = F.struct("event_time", "seq")
         p = ticks.where(~F.col("late") & is_print())
         part = p.groupBy("ticker", utc_minute(F.col("event_time")).alias("minute")).agg(
-            F.min(F.struct("event_time", "seq")).alias("k0"), F.min_by("last", F.struct("event_time", "seq")).alias("open"),
-            F.max(F.struct("event_time", "seq")).alias("k1"), F.max_by("last", F.struct("event_time", "seq")).alias("close"),
+            F.min(order).alias("k0"), F.min_by("last", order).alias("open"),
+            F.max(order).alias("k1"), F.max_by("last", order).alias("close"),
             F.max("last").alias("high"), F.min("last").alias("low"), F.sum("size").alias("volume"),
             F.count("*").cast("long").alias("n_prints"))
-        state = self._state("open_minutes", batch_id)
-        if state is not None:
-            part = state.unionByName(part)
-        merged = part.groupBy("ticker", "minute").agg(
+        merged = self._with_state(part, "open_minutes", prior).groupBy("ticker", "minute").agg(
             F.min("k0").alias("k0"), F.min_by("open", "k0").alias("open"), F.max("k1").alias("k1"),
             F.max_by("close", "k1").alias("close"), F.max("high").alias("high"), F.min("low").alias("low"),
             F.sum("volume").alias("volume"), F.sum("n_prints").cast("long").alias("n_prints"))
-        closed = F.lit(True) if horizon is None else (
-            F.col("minute") + F.make_dt_interval(mins=F.lit(1)) <= F.lit(horizon))
-        merged = merged.withColumn("_closed", closed)
-        m_dir = self.path(f"_minutes/{batch_id}")
-        merged.write.mode("overwrite").parquet(m_dir)
-        merged = self.spark.read.parquet(m_dir)
+        closed = F.lit(True) if horizon is None else F.unix_micros("minute") + MINUTE <= horizon
+        merged = self._stored(merged.withColumn("_closed", closed), "_scratch/minutes")
         self._write(merged.where("_closed").select(
             "ticker", "minute", session_of(F.col("minute")).alias("session"), "open", "high", "low", "close",
-            "volume", "n_prints"), "minute_bars", batch_id)
-        self._write(merged.where(~F.col("_closed")).drop("_closed"), "open_minutes", batch_id)
+            "volume", "n_prints"), "minute_bars", version)
+        return merged.where(~F.col("_closed")).drop("_closed")
 
     # Driving the stream ------------------------------------------------------------
     def run_available(self) -> None:
@@ -226,11 +267,16 @@ class TickStreamJob:
         q.awaitTermination()
 
     def finish(self) -> None:
-        """The input is complete: finalise every pending tick and open minute."""
-        last = self._read("maxtime", 1 << 62)
-        nxt = 0 if last is None else (last.agg(F.max("batch")).first()[0] or 0) + 1
-        empty = self.spark.createDataFrame([], QUOTE_TICKS)
-        self.process(empty, nxt, final=True)
+        """The input is complete: finalise every pending tick and open minute.
+
+        May be repeated, also after a stop halfway. Call it again after further input.
+        """
+        self._commit(-2)  # stands for no micro-batch, so that there is always a commit to read
+        last = self._committed().where("version % 2 = 0").agg(F.max("version")).first()[0]
+        self._process(self.spark.createDataFrame([], QUOTE_TICKS), last // 2, closing=True)
 
     def output(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).drop("batch")
+        """An output's committed rows; those of ``finish()`` count until another micro-batch follows."""
+        last = self._committed().agg(F.max("version")).first()[0]
+        version = F.col("version")
+        return self._read(name).where((version == last) | ((version < last) & (version % 2 == 0))).drop("version")

@@ -1,17 +1,19 @@
 """The tick stream gives the same final outputs whatever the batch boundaries, and
 after a stop and restart from its checkpoint."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bargrade.operators import ticks
 from bargrade.sources.tables import Tables
-from bargrade.streaming.ticks import TickStreamJob
+from bargrade.schemas import QUOTE_TICKS
+from bargrade.streaming.ticks import OUTPUTS, TickStreamJob
 from compare import assert_same_frames
 
-OUTPUTS = ("validated", "outliers", "routes/alert", "routes/clean", "routes/late", "minute_bars")
 
 
 def _split_into_files(spark, root, folder, n):
@@ -46,8 +48,9 @@ def test_batches_and_restart_do_not_change_results(spark):
     os.makedirs(src)
     for i, p in enumerate(parts[:2]):
         os.link(_files(p)[0], os.path.join(src, f"t{i}.parquet"))
-    staged = TickStreamJob(spark, src, os.path.join(work, "staged"), max_files=1)
+    staged = TickStreamJob(spark, src, os.path.join(work, "staged"), max_files=1, rows_per_block=100)
     staged.run_available()
+    staged.finish()
     for i, p in enumerate(parts[2:], start=2):
         os.link(_files(p)[0], os.path.join(src, f"t{i}.parquet"))
     staged.run_available()
@@ -72,3 +75,48 @@ def test_batches_and_restart_do_not_change_results(spark):
     batch_bars = ticks.intraday_bars(on_time)
     sb = staged.output("minute_bars")
     assert_same_frames(sb, batch_bars.select(*sb.columns), "minute_bars")
+
+
+class Stopped(Exception):
+    """Stands for a lost process in the test below."""
+
+
+def test_quiet_batches_stops_and_repeats_change_nothing(spark, tmp_path):
+    """Made-up ticks every 20 seconds, one batch without any, a stop at each write of finish(), more ticks after it."""
+    start = dt.datetime(2024, 1, 2, 15, tzinfo=dt.timezone.utc)
+    rows = [("AAA", i, start + dt.timedelta(seconds=20 * i), 10 + i % 5 / 10, 10.2 + i % 5 / 10, 10.1, 5.0, "V", None) for i in range(60)]
+
+    def table(some):
+        return spark.createDataFrame(some, QUOTE_TICKS)
+
+    def rows_of(job):
+        return {name: sorted(map(str, job.output(name).collect())) for name in OUTPUTS}
+
+    whole = TickStreamJob(spark, "", str(tmp_path / "whole"))
+    whole.process(table(rows), 0)
+    whole.finish()
+
+    job = TickStreamJob(spark, "", str(tmp_path / "disturbed"))
+    for batch, some in enumerate((rows[:30], [], rows[25:40])):
+        job.process(table(some), batch)
+    write = job._write
+    for stop_at in range(len(OUTPUTS)):
+        done = []
+
+        def stopping(df, name, version):
+            if len(done) == stop_at:
+                raise Stopped
+            done.append(name)
+            write(df, name, version)
+
+        job._write = stopping
+        with pytest.raises(Stopped):
+            job.finish()
+    job._write = write
+    job.finish()
+    job.finish()
+    assert job.output("validated").count() == 40
+    job.process(table(rows[40:]), 3)
+    job.process(table(rows[40:]), 3)  # a batch repeated after a restart
+    job.finish()
+    assert rows_of(job) == rows_of(whole)
