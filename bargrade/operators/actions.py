@@ -27,7 +27,6 @@ from bargrade.schemas import BAR_COLS, PRICE_COLS
 from bargrade.sources.bars import ticker_key
 
 BAR, SPLIT, DIVIDEND = 0, 1, 2
-KIND_NAMES = {SPLIT: "split", DIVIDEND: "dividend"}
 
 
 def distinct_events(splits: DataFrame | None, dividends: DataFrame | None) -> DataFrame:

@@ -58,12 +58,6 @@ def gap_detect(bars: DataFrame, threshold: int = 5) -> DataFrame:
     )
 
 
-def weekdays(spark, start: dt.date, end: dt.date) -> DataFrame:
-    """All weekdays in ``[start, end]`` (a bounded, parameter-sized range)."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date")).where(is_weekday("date"))
-
-
 def exchanges(holidays: DataFrame, instruments: DataFrame) -> DataFrame:
     return holidays.select("exchange").union(instruments.select("exchange")).where(
         F.col("exchange").isNotNull()).distinct()

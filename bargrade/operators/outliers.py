@@ -34,30 +34,26 @@ def add_rolling_outliers(df: DataFrame, value: str = "log_return", window: int =
     return out.withColumn("is_outlier", F.abs("modified_z") > F.lit(threshold))
 
 
+def with_series_mad(df: DataFrame, value: str = "log_return") -> DataFrame:
+    """Add each ticker's whole-series ``median_return`` and unscaled ``mad`` (0 without a value) to its rows."""
+    series = Window.partitionBy("ticker")
+    df = df.withColumn("_median", F.median(value).over(series))
+    mad = F.median(F.abs(F.col(value) - F.col("_median"))).over(series)
+    return df.withColumns({"median_return": F.coalesce("_median", F.lit(0.0)), "mad": F.coalesce(mad, F.lit(0.0))}).drop("_median")
+
+
 def series_mad(df: DataFrame, value: str = "log_return") -> DataFrame:
-    """Per ticker over the whole series: ``n``, ``median_return`` and the unscaled ``mad``.
+    """Per ticker over the whole series: ``n``, ``median_return`` and the unscaled ``mad``."""
+    return with_series_mad(df.select("ticker", value), value).groupBy("ticker").agg(
+        F.count(value).cast("long").alias("n"), F.max("median_return").alias("median_return"), F.max("mad").alias("mad"))
 
-    Exact medians, via ``median`` aggregates (two passes, no arrays): the second pass
-    needs the first's median, joined back on the ticker.
-    """
-    vals = df.where(F.col(value).isNotNull()).select("ticker", F.col(value).alias("x"))
-    med = vals.groupBy("ticker").agg(F.count("*").cast("long").alias("n"), F.median("x").alias("median_return"))
-    dev = vals.join(med, "ticker").groupBy("ticker").agg(
-        F.median(F.abs(F.col("x") - F.col("median_return"))).alias("mad"))
-    tickers = df.select("ticker").distinct()
-    out = tickers.join(med, "ticker", "left").join(dev, "ticker", "left")
-    return out.select(
-        "ticker", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.coalesce("median_return", F.lit(0.0)).alias("median_return"),
-        F.coalesce("mad", F.lit(0.0)).alias("mad"))
-
-
-def series_modified_z(df: DataFrame, mad: DataFrame, value: str = "log_return") -> DataFrame:
+
+def series_modified_z(df: DataFrame, value: str = "log_return") -> DataFrame:
     """Whole-series z per row: ``(x - median) / (1.4826 * mad)``; 0.0 on every row of a
     ticker whose MAD is 0 or NaN; otherwise NULL for a NULL value or a NaN result."""
-    j = df.select("ticker", "date", value).join(mad, "ticker")
+    j = with_series_mad(df.select("ticker", "date", value), value)
     zero = (F.col("mad") == 0) | F.isnan("mad")
-    z = (F.col(value) - F.col("median_return")) / (F.lit(MAD_SCALE) * F.col("mad"))
+    z = F.try_divide(F.col(value) - F.col("median_return"), F.lit(MAD_SCALE) * F.col("mad"))
     return j.select("ticker", "date", value,
                     F.when(zero, F.lit(0.0)).when(F.isnan(z), F.lit(None)).otherwise(z).alias("z"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bargrade.functions.columns import finite_or_null, is_finite
@@ -59,17 +59,22 @@ def _finite_returns(clean: DataFrame, value: str) -> DataFrame:
     return clean.where(is_finite(value)).select("ticker", F.col(value).alias("x"))
 
 
+def _moments() -> dict[str, F.Column]:
+    """Aggregates of a ticker's finite values ``x``."""
+    return {"n": F.count("x"), "mean": F.avg("x"), "sd": F.stddev_samp("x"), "m2": F.var_pop("x"),
+            "g2": F.kurtosis("x"), "lo": F.min("x"), "hi": F.max("x")}
+
+
+def _with_kurtosis(moments: DataFrame) -> DataFrame:
+    n, g2 = F.col("n"), F.col("g2")
+    corrected = ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))
+    return moments.withColumn("kurtosis", F.when((n > 3) & (F.col("m2") > 0), corrected))
+
+
 def return_moments(clean: DataFrame, value: str = "log_return") -> DataFrame:
     """Per ticker with finite values: n, mean, sample deviation, min, max, excess kurtosis
     (bias-corrected when n > 3 and the variance is positive)."""
-    x = _finite_returns(clean, value)
-    m = x.groupBy("ticker").agg(
-        F.count("x").cast("long").alias("n"), F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("sd"), F.var_pop("x").alias("m2"),
-        F.kurtosis("x").alias("g2"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-    n, g2 = F.col("n"), F.col("g2")
-    corrected = ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))
-    return m.withColumn("kurtosis", F.when((n > 3) & (F.col("m2") > 0), corrected))
+    return _with_kurtosis(_finite_returns(clean, value).groupBy("ticker").agg(*[c.alias(k) for k, c in _moments().items()]))
 
 
 def excess_kurtosis(clean: DataFrame, value: str = "log_return") -> DataFrame:
@@ -81,29 +86,34 @@ def excess_kurtosis(clean: DataFrame, value: str = "log_return") -> DataFrame:
         "ticker", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "kurtosis")
 
 
-def _bin_edges(mom: DataFrame) -> DataFrame:
-    """Per ticker: histogram range (a constant series spans its value +- 0.5) and width."""
+def _bin_edges(values: DataFrame) -> DataFrame:
+    """For values with their ticker's moments: histogram range (a constant series spans its value +- 0.5) and width."""
     same = F.col("lo") == F.col("hi")
-    return mom.select(
-        "ticker", "n", "mean", "sd", "kurtosis",
+    return values.select(
+        "ticker", "x", "n", "mean", "sd", "kurtosis",
         F.when(same, F.col("lo") - 0.5).otherwise(F.col("lo")).alias("blo"),
         F.when(same, F.col("hi") + 0.5).otherwise(F.col("hi")).alias("bhi"),
     ).withColumn("w", (F.col("bhi") - F.col("blo")) / N_BINS)
 
 
-def return_histogram(clean: DataFrame, value: str = "log_return", bins: int = N_BINS,
-                     moments: DataFrame | None = None) -> DataFrame:
-    """Per ticker, ``bins`` equal bins from min to max of the finite values (the last
-    bin includes the maximum), empty bins included, with density ``count / (n * w)``."""
-    if bins != N_BINS:
-        raise ValueError("the histogram has 40 bins")
-    mom = moments if moments is not None else return_moments(clean, value)
-    edges = _bin_edges(mom)
-    x = _finite_returns(clean, value).join(edges.select("ticker", "blo", "w"), "ticker")
-    b = F.least(F.greatest(F.floor((F.col("x") - F.col("blo")) / F.col("w")) + 1, F.lit(1)), F.lit(bins))
-    counts = x.groupBy("ticker", b.cast("int").alias("bin")).agg(F.count("*").cast("long").alias("count"))
-    grid = edges.select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    out = grid.join(counts, ["ticker", "bin"], "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
+def return_histogram(clean: DataFrame, value: str = "log_return") -> DataFrame:
+    """Per ticker, 40 equal bins from min to max of the finite values (the last
+    bin includes the maximum), empty bins included, with density ``count / (n * w)``.
+
+    Each value carries its ticker's moments, so the series is computed once.
+    """
+    series = Window.partitionBy("ticker")
+    x = _finite_returns(clean, value)
+    x = x.select("*", *[c.over(series).alias(k) for k, c in _moments().items()])
+    edges = _bin_edges(_with_kurtosis(x))
+    b = F.least(F.greatest(F.floor((F.col("x") - F.col("blo")) / F.col("w")) + 1, F.lit(1)), F.lit(N_BINS))
+    shape = ("n", "mean", "sd", "kurtosis", "blo", "w")
+    counts = edges.groupBy("ticker", b.cast("int").alias("bin")).agg(
+        F.count("*").alias("count"), F.first(F.struct(*shape)).alias("shape"))
+    per_ticker = counts.groupBy("ticker").agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"), F.first("shape").alias("shape"))
+    out = per_ticker.select("ticker", "shape.*", "counts", F.explode(F.sequence(F.lit(1), F.lit(N_BINS))).alias("bin"))
+    out = out.withColumn("count", F.coalesce(F.try_element_at("counts", F.col("bin")), F.lit(0)).cast("long"))
     return out.select(
         "ticker", "bin",
         (F.col("blo") + (F.col("bin") - 1) * F.col("w")).alias("lo_edge"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bargrade.operators import fill, score, validate
+from bargrade.operators import fill, outliers, score, validate
 from bargrade.operators.calendar import gap_detect
 from bargrade.operators.fundamentals import month_ends
 from bargrade.plans.daily import CLEAN_COLUMNS, DEFAULT_RUN_TS, SCORECARD_COLUMNS, DailyRun
@@ -123,6 +123,32 @@ def daily_quality_job(spark: SparkSession, raw: DataFrame, splits: DataFrame | N
     return spark.read.parquet(f"{out_dir}/scorecard")
 
 
+def quality_dashboard(run: DailyRun, out_dir: str) -> DataFrame:
+    """Everything a cross-ticker dashboard shows, from one run of the daily plan.
+
+    Written to ``out_dir``: ``scorecard``, ``grade_counts``, ``alerts`` and the ranked ``events``. Returned per
+    ticker: its scores, how many tickers share its grade, its alert, and its outlier events by rank.
+    """
+    spark = run.bars.sparkSession
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    series = stored(run.enriched, "_series")
+    scores = stored(run.scorecard_from(series).select(*SCORECARD_COLUMNS), "scorecard")
+    stored(score.grade_counts(scores), "grade_counts")
+    alerts = stored(score.quality_alerts(scores), "alerts")
+    events = stored(outliers.outlier_events(series), "events")
+    per_grade = scores.groupBy("grade").agg(F.count("*").alias("n_same_grade"))
+    per_ticker = events.groupBy("ticker").agg(
+        F.count_if("severe").alias("n_severe"),
+        F.sort_array(F.collect_list(F.struct("rank", "date", "log_return", "modified_z", "severe"))).alias("events"))
+    return (scores.join(per_grade, "grade").join(alerts.drop("overall"), "ticker", "left").join(per_ticker, "ticker", "left")
+            .select(*SCORECARD_COLUMNS, "n_same_grade", "level", "weakest", "weakest_value",
+                    F.coalesce("n_severe", F.lit(0)).alias("n_severe"), "events"))
+
+
 # Separates the ticker from the run or period in a composite series key.
 KEY_SEP = "\u001f"
 

@@ -202,8 +202,7 @@ def return_mad(spark, root):
 
 
 def modified_z(spark, root):
-    clean = _run(spark, root).clean_bars
-    return outliers.series_modified_z(clean, outliers.series_mad(clean))
+    return outliers.series_modified_z(_run(spark, root).clean_bars)
 
 
 def outlier_summary(spark, root):
@@ -252,18 +251,7 @@ def flagged_series(spark, root):
 
 
 def quality_dashboard(spark, root):
-    """Per ticker: the scorecard beside its alert (level and weakest component) and its
-    outlier events (count, severe count and best rank across all tickers)."""
-    run = _run(spark, root)
-    sc = run.scorecard
-    alerts = score.quality_alerts(sc).select("ticker", "level", "weakest", "weakest_value")
-    ev = outliers.outlier_events(run.clean_bars).groupBy("ticker").agg(
-        F.count("*").cast("long").alias("n_events"), F.count_if("severe").cast("long").alias("n_severe"),
-        F.min("rank").alias("best_rank"))
-    return sc.join(alerts, "ticker", "left").join(ev, "ticker", "left").select(
-        *sc.columns, "level", "weakest", "weakest_value",
-        F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
-        F.coalesce("n_severe", F.lit(0)).cast("long").alias("n_severe"), "best_rank")
+    return jobs.quality_dashboard(_run(spark, root), run_folder(spark, "quality_dashboard"))
 
 
 def scorecard_by_period(spark, root, as_of: dt.date = AS_OF):
@@ -466,23 +454,23 @@ def tick_bar_reconcile(spark, root):
 
 # Streaming ---------------------------------------------------------------------------
 
-def _tick_stream(spark, root, name: str) -> TickStreamJob:
+def _tick_stream(spark, root, name: str, **stages: bool) -> TickStreamJob:
     """Run the tick stream over the stored quote table until it is drained, then
-    finalise what is pending."""
+    finalise what is pending. ``stages`` says which parts of the job to run."""
     # A file source watches a folder; a one-name glob watches just the stored table.
     source = Tables(spark, root).path("quote_ticks").replace(".parquet", "[.]parquet")
-    job = TickStreamJob(spark, source, run_folder(spark, name))
+    job = TickStreamJob(spark, source, run_folder(spark, name), **stages)
     job.run_available()
     job.finish()
     return job
 
 
 def stream_validate(spark, root):
-    return _tick_stream(spark, root, "stream_validate").output("validated")
+    return _tick_stream(spark, root, "stream_validate", scores=False, bars=False).output("validated")
 
 
 def stream_outliers(spark, root):
-    return _tick_stream(spark, root, "stream_outliers").output("outliers").select(
+    return _tick_stream(spark, root, "stream_outliers", bars=False).output("outliers").select(
         "seq", "ticker", "event_time", "mid", "ret", "modified_z", "is_outlier")
 
 
@@ -495,7 +483,7 @@ def _routes(job: TickStreamJob) -> DataFrame:
 
 
 def stream_route(spark, root):
-    return _routes(_tick_stream(spark, root, "stream_route")).select("seq", "ticker", "event_time", "route", "reason")
+    return _routes(_tick_stream(spark, root, "stream_route", bars=False)).select("seq", "ticker", "event_time", "route", "reason")
 
 
 def tick_stream_job(spark, root):
@@ -504,4 +492,4 @@ def tick_stream_job(spark, root):
 
 
 def stream_intraday_bars(spark, root):
-    return _tick_stream(spark, root, "stream_intraday_bars").output("minute_bars")
+    return _tick_stream(spark, root, "stream_intraday_bars", scores=False).output("minute_bars")

@@ -38,15 +38,6 @@ def shared_dir(spark: SparkSession) -> str:
     return str(d).rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, setting ``fallback`` only when none is set."""
-    d = _configured(spark)
-    if not d:
-        spark.sparkContext.setCheckpointDir(fallback)
-        d = spark.sparkContext.getCheckpointDir()
-    return str(d).rstrip("/")
-
-
 def _configured(spark: SparkSession) -> str | None:
     sc = spark.sparkContext
     return sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()

@@ -122,17 +122,6 @@ def bars_in_period(bars: DataFrame, period: str = "2y", as_of: dt.date = dt.date
     return bars.where(period_filter(period, as_of)).withColumn("period", F.lit(period))
 
 
-def bars_in_periods(bars: DataFrame, as_of: dt.date = dt.date(2024, 12, 31),
-                    periods: tuple[str, ...] = PERIODS) -> DataFrame:
-    """Every bar tagged with each period that keeps it, in one pass over the bars.
-
-    A bar is expanded only into the periods it belongs to, through a generator over a
-    literal array of matching period names, instead of one scan per period.
-    """
-    tags = F.array(*[F.when(period_filter(p, as_of), F.lit(p)) for p in periods])
-    return (bars.withColumn("period", F.explode(F.array_compact(tags))))
-
-
 def bars_from_arrays(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Explode uploads of parallel arrays into bars; reject uploads of unequal lengths.
 

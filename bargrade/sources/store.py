@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from bargrade.schemas import BAR_COLS
 from bargrade.sources.bars import latest_per_key, standardize_rows
 
+# Parts a month can be written in; small ones are merged at run time.
+PARTS_PER_MONTH = 64
+
 STORED_COLUMNS = ("ticker", "date", *BAR_COLS, "received_at")
 
 
@@ -19,7 +22,8 @@ def _month(df: DataFrame) -> DataFrame:
 def write_bar_table(bars: DataFrame, path: str) -> None:
     """Write normalised bars (with ``received_at``) as the stored table, one folder per
     month, replacing the months present in ``bars``."""
-    (_month(bars.select(*STORED_COLUMNS)).repartition("month")
+    part = F.pmod(F.hash("ticker"), F.lit(PARTS_PER_MONTH))
+    (_month(bars.select(*STORED_COLUMNS)).repartition("month", part)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
 
@@ -38,8 +42,9 @@ def upsert_bars(spark: SparkSession, path: str, batch_raw: DataFrame) -> DataFra
     never reads the files it replaces. Merging the same batch again changes nothing.
     """
     batch = _month(latest_per_key(standardize_rows(batch_raw), keep_received_at=True))
-    months = batch.select("month").distinct()
-    stored = spark.read.parquet(path).join(months, "month", "left_semi")
+    # A few names of months, as literals so that the scan skips all other folders.
+    months = [r.month for r in batch.select("month").distinct().collect()]
+    stored = spark.read.parquet(path).where(F.col("month").isin(months))
     both = stored.select(*STORED_COLUMNS).unionByName(batch.select(*STORED_COLUMNS))
     merged = latest_per_key(both, keep_received_at=True).checkpoint(eager=True)
     write_bar_table(merged, path)

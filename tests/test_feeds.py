@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from bargrade.operators import assets, stale, ticks
 from bargrade.operators.outliers import volume_outliers
 from bargrade.plans import jobs, queries
+from bargrade.sources.bars import normalize_bars
+from bargrade.sources.store import upsert_bars, write_bar_table
+from compare import assert_same_frames
 
 MONDAY = dt.date(2024, 1, 1)
 
@@ -82,3 +85,25 @@ def test_side_lists_are_written(spark, odd, tmp_path, monkeypatch):
     assert lists == {"bars_from_arrays/rejected", "fx_cross_rates/unusable", "accrued_interest/unsupported", "bars_load/missing",
                      "vendor_reconcile/bars", "vendor_reconcile/decisions", "reconciled_bars/bars"}
     assert spark.read.parquet(str(tmp_path / "bars_load/missing")).count() == 1
+
+
+def test_merging_a_batch_twice_changes_nothing(spark, sf001, tmp_path):
+    raw = queries.Tables(spark, sf001).daily_bars.where("bar_time >= '2024-05-01'")
+    is_new = F.col("received_at") >= F.lit("2024-07-01").cast("timestamp")
+    path = str(tmp_path / "bars")
+    write_bar_table(normalize_bars(raw.where(~is_new), keep_received_at=True), path)
+    expected = normalize_bars(raw, keep_received_at=True)
+    for _ in range(2):
+        assert_same_frames(upsert_bars(spark, path, raw.where(is_new)), expected)
+
+
+def test_dashboard_agrees_with_its_parts(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "run_folder", lambda _, name: str(tmp_path / name))
+    rows = queries.quality_dashboard(spark, sf001).collect()
+    grades = [r.grade for r in rows]
+    assert all(r.n_same_grade == grades.count(r.grade) for r in rows)
+    assert all(len(r.events or []) == r.n_outliers and (r.level is None) == (r.overall >= 0.95) for r in rows)
+    ranks = sorted(e.rank for r in rows for e in r.events or [])
+    assert ranks == list(range(1, len(ranks) + 1))
+    counts = spark.read.parquet(str(tmp_path / "quality_dashboard/grade_counts")).first()
+    assert counts.n_tickers == len(rows) and counts.n_a == grades.count("A")
