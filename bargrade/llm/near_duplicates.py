@@ -5,17 +5,19 @@
 2. Bands of registers deal the classes into buckets. Alike sets share a bucket nearly surely.
 3. Each member of a bucket is compared with the bucket's first member: the sketches give the
    likeliest similarity, and the full sets confirm it. Confirmed links form components.
-4. Where a bucket still spans several components, the members outside its main one are compared
-   with all others. This finds links that bypass the first member without comparing all pairs.
+4. Where a bucket still spans several components, links may bypass its first member. An exact prefix
+   filter finds them: two sets that overlap enough share one of their rarest shingles. Documents that
+   have only a common template in common do not, so they never meet, however many there are.
 
-Documents, sets and links stay distributed; large buckets are dealt over several tasks.
+Documents, sets and links stay distributed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ from bargrade.llm import set_sketch
 from bargrade.llm.arrow import by_slices, text_udf
 from bargrade.llm.components import connected_components
 
-PART = 1024  # members of a bucket in one task
+COUNTER_BITS = 20  # shingles are counted in so many bits' worth of counters
+SIZE_STEP = 1.05  # sets meet only those whose sizes fall in matching classes of this width
 DOUBT = 0.12  # sketches may err by this much before a pair is ruled out without its full sets
 
 SKETCH = pa.struct([("n", pa.int64()), ("set_key", pa.binary()), ("bands", pa.list_(pa.int64()))])
@@ -80,33 +83,73 @@ def _linked(first: Column, second: Column, percent: int) -> Column:
     return text_udf(work, "boolean")(first, second)
 
 
-def _links_across(rows: DataFrame, percent: int) -> DataFrame:
-    """Links between strays and members of the same bucket part that belong to different components."""
-
-    def meet(key: tuple, rows: pa.Table) -> pa.Table:
-        left, right = rows.filter(rows["stray"]), rows.filter(pc.invert(rows["stray"]))
-        found = []
-        if left.num_rows and right.num_rows:
-            a, b = _registers(left["registers"]), _registers(right["registers"])
-            band = int(np.flatnonzero(set_sketch.band_keys(a[0]) == key[0].as_py())[0])
-            ids, components, sizes = (right[c].to_numpy() for c in ("rep", "component", "n"))
-            hashes = right["hashes"]
-            rows = zip(a, *(left[c].to_pylist() for c in ("rep", "component", "n", "hashes")))
-            for sketch, rep, component, n, own in rows:
-                same = b == sketch
-                share = np.add.reduce(same.view(np.uint8), axis=1, dtype=np.uint8) / set_sketch.REGISTERS
-                near = np.flatnonzero((share >= percent / 100 - 1.5 * DOUBT) & (components != component))
-                # Of all bands that a pair shares, only the first one compares it.
-                shared = same[near].reshape(-1, set_sketch.BANDS, set_sketch.ROWS).all(axis=2)
-                near = near[shared.argmax(axis=1) == band]
-                likely = set_sketch.similarity(np.broadcast_to(sketch, (len(near), len(sketch))), b[near],
-                                               np.full(len(near), n), sizes[near])
-                found += [(rep, ids[i]) for i in near[likely >= percent / 100 - DOUBT]
-                          if _overlap(own, hashes[int(i)].as_py(), percent)]
-        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()),
-                         "b": pa.array([x for _, x in found], pa.int64())})
-
-    return rows.groupBy("band", "part").applyInArrow(meet, "a bigint, b bigint")
+def _commonness(sets: DataFrame) -> np.ndarray:
+    """How common the shingles of each counter are, in steps of a quarter power of two."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            hashes = np.frombuffer(b"".join(batch["hashes"].to_pylist()), np.uint64)
+            total += np.bincount((hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.record_batch({"counter": used, "n": total[used]})
+
+    counts = (sets.select("hashes").mapInArrow(count, "counter bigint, n bigint")
+              .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
+    common = np.zeros(1 << COUNTER_BITS, np.uint8)
+    common[counts["counter"].to_numpy()] = 4 * np.log2(counts["n"].to_numpy())
+    return common
+
+
+def _rarest(hashes: Column, common: np.ndarray, percent: int) -> Column:
+    """The rarest shingles of a set, rarest first: so many that the others alone cannot overlap enough."""
+
+    def one(raw: bytes) -> np.ndarray:
+        own = np.frombuffer(raw, np.uint64)
+        order = np.argsort(common[(own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)], kind="stable")
+        return own[order[:len(own) - -(-percent * len(own) // 100) + 1]].view(np.int64)
+
+    return text_udf(lambda sets: pa.array([one(s) for s in sets.to_pylist()], pa.list_(pa.int64())), "array<bigint>")(hashes)
+
+
+def _strays(rows: DataFrame, key: str) -> DataFrame:
+    """The rows of keys that span several components; ``stray`` marks those outside the key's main one."""
+    sizes = rows.groupBy(key, "component").agg(F.count("*").alias("size"))
+    mixed = (sizes.groupBy(key).agg(F.max_by("component", F.struct("size", "component")).alias("main"),
+                                    F.count("*").alias("components"))
+             .where("components > 1").drop("components"))
+    return rows.join(mixed, key).withColumn("stray", F.col("component") != F.col("main")).drop("main")
+
+
+def possible_links(sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: all pairs of ``sets`` (``rep, component, n, hashes``) of different components that may overlap enough.
+
+    All sets order their shingles alike, rare ones first. If two sets of ``n`` and ``m`` shingles overlap enough,
+    their first common shingle leaves at least ``percent * (n + m) / (100 + percent)`` in each. This bounds the
+    sizes that a shingle at a given place can meet, and the smaller set needs fewer places than the larger one.
+    """
+    n, left = F.col("n"), F.col("n") - F.col("at")
+    most = F.least(n, F.floor(((100 + percent) * left - percent * n) / percent))  # size of the smaller set
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / float(np.log(SIZE_STEP)))
+
+    as_smaller = F.when((100 + percent) * left >= 2 * percent * n, F.array(F.struct(size_class(n).alias("class"), F.lit(True).alias("smaller"))))
+    least = n * percent / 100
+    as_larger = F.when(most >= least, F.transform(F.sequence(size_class(least), size_class(most)),
+                                                  lambda c: F.struct(c.alias("class"), F.lit(False).alias("smaller"))))
+    nowhere = F.expr("CAST(array() AS array<struct<class:bigint,smaller:boolean>>)")
+    places = F.concat(F.coalesce(as_smaller, nowhere), F.coalesce(as_larger, nowhere))
+    rows = (sets.select("rep", "component", "n", F.posexplode(_rarest(F.col("hashes"), _commonness(sets), percent)).alias("at", "hash"))
+            .select("rep", "component", "n", "at", "hash", F.inline(places))
+            .select(F.xxhash64("hash", "class").alias("key"), "smaller", "rep", "component", "n", "at"))
+    met = _strays(rows, "key").checkpoint()
+    x, y = met.where("stray").alias("x"), met.alias("y")
+    enough = F.expr(f"{100 + percent} * least(x.n - x.at, y.n - y.at) >= {percent} * (x.n + y.n)")
+    in_order = F.expr("x.smaller = (struct(x.n, x.rep) < struct(y.n, y.rep))")
+    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.smaller") == ~F.col("y.smaller"))
+                   & (F.col("x.component") != F.col("y.component")) & in_order & enough)
+            .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct())
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -130,28 +173,21 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     sets = (documents.join(alike, documents["doc_id"] == alike["rep"]).select("rep", _full_set(F.col("text"), size).alias("x"))
             .select("rep", "x.*").checkpoint())
     whole = F.struct("n", "registers", "hashes")
-    pairs = shared.where("rep != first").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
-    compared = (pairs.join(sets.select(F.col("rep").alias("a"), whole.alias("x")), "a")
-                .join(sets.select(F.col("rep").alias("b"), whole.alias("y")), "b"))
-    links = compared.where(_linked(F.col("x"), F.col("y"), percent)).select("a", "b").checkpoint()
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        compared = (pairs.join(sets.select(F.col("rep").alias("a"), whole.alias("x")), "a")
+                    .join(sets.select(F.col("rep").alias("b"), whole.alias("y")), "b"))
+        return compared.where(_linked(F.col("x"), F.col("y"), percent)).select("a", "b").checkpoint()
+
+    links = confirmed(shared.where("rep != first").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct())
     components = connected_components(links)
 
     # Pairs with a bucket's first member are done, so buckets of two need no second look.
-    others = (shared.where("rep != first AND members > 2").select("band", "rep", "members")
+    others = (shared.where("rep != first AND members > 2").select("band", "rep")
               .join(components.withColumnRenamed("id", "rep"), "rep", "left")
               .withColumn("component", F.coalesce("component", "rep")))
-    sizes = others.groupBy("band", "component").agg(F.count("*").alias("size"))
-    mixed = (sizes.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
-                                       F.count("*").alias("components"))
-             .where("components > 1").drop("components"))
-    members = (others.join(mixed, "band").withColumn("parts", F.ceil(F.col("members") / PART).cast("int"))
-               .join(sets, "rep"))
-    # Every member lies in one part of its bucket; strays visit all parts.
-    own = F.struct(F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int").alias("part"), F.lit(False).alias("stray"))
-    visits = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(i.alias("part"), F.lit(True).alias("stray")))
-    places = F.when(F.col("component") != F.col("main"), F.concat(F.array(own), visits)).otherwise(F.array(own))
-    dealt = members.select("band", "rep", "component", "n", "registers", "hashes", F.inline(places))
-    more = _links_across(dealt, percent).checkpoint()
+    unsettled = _strays(others, "band").select("rep", "component").distinct().join(sets, "rep").checkpoint()
+    more = confirmed(possible_links(unsettled, percent))
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
 

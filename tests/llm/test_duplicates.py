@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 
 from bargrade.llm.components import connected_components
-from bargrade.llm.near_duplicates import near_duplicates
+from bargrade.llm.near_duplicates import near_duplicates, possible_links
 from bargrade.llm.set_sketch import registers, shingles, similarity
 
 
@@ -53,3 +53,14 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 99), (7, 7), (3, 2)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert found == {**{i: 0 for i in range(41)}, 99: 99, 100: 99}
+
+
+def test_documents_of_one_template_meet_only_their_copies(spark):
+    rng = np.random.default_rng(8)
+    template = " ".join(f"t{i}" for i in range(200))
+    texts = [template + "".join(f" {w}" for w in rng.integers(0, 1 << 40, rng.integers(27, 60))) for _ in range(400)]
+    texts += [t + " end" for t in texts[:10]]
+    sets = [shingles(t, 2) for t in texts]
+    rows = [(i, i, len(s), s.tobytes()) for i, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "rep bigint, component bigint, n bigint, hashes binary")
+    assert {tuple(r) for r in possible_links(table, 80).collect()} == {(i, 400 + i) for i in range(10)}
