@@ -40,9 +40,10 @@ def search_blocks(queries: DataFrame, candidates: DataFrame, k: int, search: Sea
                   candidates_a_block: int = 8192, queries_a_block: int = 2048) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best candidates, itself left out.
 
-    Both tables have ``vec_id`` and ``vector`` without nulls. ``search`` is asked for ``k + 1``
-    matches, since one may be the query itself.
+    Both tables have ``vec_id`` and ``vector`` without nulls. Rows that repeat a ``vec_id`` count once, with the
+    smallest of their vectors. ``search`` is asked for ``k + 1`` matches, since one may be the query itself.
     """
+    queries, candidates = (t.groupBy("vec_id").agg(F.min("vector").alias("vector")) for t in (queries, candidates))
     n_candidates = max(1, ceil(candidates.count() / candidates_a_block))
     n_queries = max(1, ceil(queries.count() / queries_a_block))
 

@@ -52,3 +52,11 @@ def test_few_candidates_unequal_lengths_and_unusable_vectors(spark):
         found = search(table.where("vec_id = 0"), table, 20).orderBy("rank").collect()
         assert [(r.vec_id, r.score) for r in found] == [(5, 5), (1, 1)]
         assert search(table.limit(0), table.limit(0), 20).count() == 0
+
+
+def test_repeated_rows_take_one_place(spark, vectors):
+    once = frame(spark, np.floor(64 * vectors[:60]))
+    twice = once.union(once).union(once.where("vec_id < 9"))
+    for search in (topk.top_k, neighbours.nearest):
+        expected_rows, rows = (sorted(map(tuple, search(t.where("vec_id % 20 = 0"), t, 20).collect())) for t in (once, twice))
+        assert rows == expected_rows and len(rows) == 3 * 20
