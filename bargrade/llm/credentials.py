@@ -96,7 +96,7 @@ def find_secrets(text: Column, ratios: list[float], least_length: int = 16, leas
     """``array<struct<start, kind, end>>`` of each whole text, sorted; ``kind`` indexes ``KINDS``. Null counts as empty.
 
     A token of ``least_length`` characters with a letter is a secret when its log-likelihood ratio is at
-    least ``least_ratio``, unless it overlaps a pattern's match.
+    least ``least_ratio``, unless matches of the patterns cover it whole.
     """
     text = F.coalesce(text, F.lit(""))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
@@ -109,7 +109,12 @@ def find_secrets(text: Column, ratios: list[float], least_length: int = 16, leas
 
     base = F.concat(_spans(text, ASSIGN, "assign", long_value), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"))
     random = _spans(text, TOKEN % least_length, "random", is_random)
-    new = F.filter(random, lambda r: ~F.exists(base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+
+    def covered(span: Column) -> Column:
+        return F.aggregate(F.sort_array(base), span["start"], lambda at, b: F.when(
+            b["start"] <= at, F.greatest(at, b["end"])).otherwise(at)) >= span["end"]
+
+    new = F.filter(random, lambda r: ~covered(r))
     return F.sort_array(F.concat(base, new))
 
 
