@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bargrade.llm.arrow import by_slices, text_udf
-from bargrade.llm.sampling import about
+from bargrade.llm.sampling import about_each
 
 UNKNOWN = "und"
 LONGEST_GRAM = 4
@@ -94,23 +94,31 @@ class LanguageModel:
 
 
 def _log_frequencies(counts: DataFrame, key: str, most: int, languages: list[str]) -> Frequencies:
-    """Smoothed log frequencies of the ``most`` most frequent values of ``key``."""
+    """Smoothed log frequencies of the ``most`` values of ``key`` with the largest share in any one language.
+
+    By their totals, a language with few texts would lose all of its values to the others.
+    """
+    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     per_language = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}")
                     for i, name in enumerate(languages)]
-    rows = (counts.groupBy(key).agg(F.sum("n").alias("total"), *per_language)
-            .orderBy(F.desc("total"), key).limit(most).drop("total").toArrow())
+    share = F.array_max(F.array(*[F.col(f"n{i}") / totals[name] for i, name in enumerate(languages)]))
+    rows = (counts.groupBy(key).agg(*per_language).withColumn("share", share)
+            .orderBy(F.desc("share"), key).limit(most).drop("share").toArrow())
     table = np.array([c.to_numpy() for c in rows.columns[1:]], float).T.reshape(-1, len(languages)) + 0.5
     return Frequencies(rows[key].to_pylist(), np.log(table / table.sum(axis=0)))
 
 
 def fit(labelled: DataFrame, key: str, most_rows: int = 10_000, most_words: int = 100_000,
         most_grams: int = 30_000) -> LanguageModel:
-    """Learn from ``text`` and non-null ``lang`` of about ``most_rows`` rows, chosen by a hash of ``key``.
+    """Learn from ``text`` and non-null ``lang`` of up to about ``most_rows`` rows of each language.
+
+    They are chosen by a hash of ``key``. A language with fewer rows is learnt from all of them.
 
     The model keeps at most ``most_words`` words, and ``most_grams`` n-grams of each length.
     Without a labelled row it knows no language and every text is ``und``.
     """
-    rows = about(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), F.col(key), most_rows)
+    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.col(key).alias("key"))
+    rows = about_each(usable, "lang", "key", most_rows)
     words = (rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
              .groupBy("lang", "word").agg(F.count("*").alias("n")).checkpoint())
     languages = [r[0] for r in words.select("lang").distinct().orderBy("lang").collect()]

@@ -44,3 +44,11 @@ def test_quality_without_labels_or_with_one(spark, documents):
         model = quality.fit(docs, spark.createDataFrame(rows, "doc_id bigint, quality int"))
         found = docs.select(quality.quality_score(F.col("text"), model)).collect()
         assert np.allclose([r[0] for r in found], expected)
+
+
+def test_a_rare_language_is_learnt_beside_a_large_one(documents):
+    rows = documents(sentences("en", 900, 5)).union(documents(["το σπίτι και ο κήπος"], "el"))
+    model = language.fit(rows, "doc_id", most_rows=30, most_words=12, most_grams=60)
+    found = documents(["ο κήπος και το σπίτι", "they water the garden"]).select(
+        "doc_id", language.identify(F.col("text"), model).alias("x")).select("doc_id", "x.lang_pred").collect()
+    assert dict(map(tuple, found)) == {0: "el", 1: "en"}
