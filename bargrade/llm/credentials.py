@@ -19,6 +19,7 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+SEPARATORS = "+/_=-"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{%d,}"
 WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{4,15}(?![A-Za-z0-9+/_=-])"  # too short to be judged as a secret
 LEAST_VALUE = 6
@@ -95,14 +96,28 @@ def _chances(counts: list[int], width: int) -> list[float]:
 def find_secrets(text: Column, ratios: list[float], least_length: int = 16, least_ratio: float = 12.0) -> Column:
     """``array<struct<start, kind, end>>`` of each whole text, sorted; ``kind`` indexes ``KINDS``. Null counts as empty.
 
-    A token of ``least_length`` characters with a letter is a secret when its log-likelihood ratio is at
-    least ``least_ratio``, unless matches of the patterns cover it whole.
+    A token of ``least_length`` characters with a letter is a secret when it, or a stretch of it of that length,
+    has a log-likelihood ratio of at least ``least_ratio``: words in a path do not hide a key beside them. It is left out if matches of the
+    patterns cover it whole.
     """
     text = F.coalesce(text, F.lit(""))
-    table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
+    width = len(ALPHABET) + 1
+    apart = {ALPHABET.index(c) + 1 for c in SEPARATORS}
+    within = [0.0 if {i // width, i % width} & apart else r for i, r in enumerate(ratios)]
+    table, inner = (F.split(F.lit(",".join(f"{r:.4f}" for r in x)), ",").cast("array<double>") for x in (ratios, within))
 
     def is_random(token: Column) -> Column:
-        return F.aggregate(_steps(_codes(token)), F.lit(0.0), lambda s, step: s + F.get(table, step)) >= least_ratio
+        """Whether the whole token, or a stretch of it that is long enough, is likelier random. ``here`` is the
+        ratio of the best stretch that ends at a step; separators neither speak for a stretch nor against it."""
+
+        def add(s: Column, step: Column) -> Column:
+            here = F.greatest(s["here"] + F.get(inner, step), F.lit(0.0))
+            n = F.when(here > 0, s["n"] + 1).otherwise(0)
+            best = F.when(n + 1 >= least_length, F.greatest(s["best"], here)).otherwise(s["best"])
+            return F.struct((s["total"] + F.get(table, step)).alias("total"), here.alias("here"), n.alias("n"), best.alias("best"))
+
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("here"), F.lit(0).alias("n"), F.lit(0.0).alias("best"))
+        return F.aggregate(_steps(_codes(token)), start, add, lambda s: F.greatest(s["total"], s["best"])) >= least_ratio
 
     def long_value(match: Column) -> Column:
         return F.length(F.regexp_extract(match, ASSIGN, 1)) >= LEAST_VALUE
