@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1 (and odd), from TEST_DATA_DIR."""
     return os.environ["TEST_DATA_DIR"]
@@ -25,10 +26,10 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001():
-    return os.path.join(data_root(), "sf0.01")
+def sf001(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def odd():
-    return os.path.join(data_root(), "odd")
+def odd(data_root):
+    return os.path.join(data_root, "odd")

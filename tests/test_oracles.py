@@ -27,9 +27,8 @@ def duck(root):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, name, scale):
-    from conftest import data_root
-    root = os.path.join(data_root(), scale)
+def test_matches_reference_sql(spark, data_root, name, scale):
+    root = os.path.join(data_root, scale)
     df = getattr(queries, name)(spark, root)
     expected = duck(root).execute(SQL[name]).fetchall()
     cols = [d[0] for d in duck(root).execute(SQL[name]).description]

@@ -15,7 +15,6 @@ from bargrade.streaming.ticks import OUTPUTS, TickStreamJob
 from compare import assert_same_frames
 
 
-
 def _split_into_files(spark, root, folder, n):
     """The stored ticks written as ``n`` files in arrival (seq) order."""
     q = Tables(spark, root).quote_ticks
@@ -38,9 +37,8 @@ def _files(path):
     return sorted(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet"))
 
 
-def test_batches_and_restart_do_not_change_results(spark):
-    from conftest import data_root
-    root = os.path.join(data_root(), "sf0.001")
+def test_batches_and_restart_do_not_change_results(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
     work = tempfile.mkdtemp(prefix="stream-test-")
     parts = _split_into_files(spark, root, os.path.join(work, "parts"), 4)
 
