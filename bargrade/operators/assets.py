@@ -13,6 +13,7 @@ FUTURE_SUFFIX = "1!"
 # Preferred intermediate currencies for crosses, in order; then alphabetical.
 PIVOTS = ("USD", "EUR")
 DAY_COUNTS = ("30/360", "ACT/365")
+FREQUENCIES = (1, 2, 3, 4, 6, 12)  # coupons a year
 
 
 def valid_rolls(rolls: DataFrame) -> DataFrame:
@@ -105,14 +106,16 @@ def fx_cross_rates(fx: DataFrame) -> DataFrame:
 
 
 def bond_terms(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Bonds with a known rate and a supported day count (trimmed, upper-cased), and
-    the rest with a reason."""
+    """Bonds with a known rate, a supported day count (trimmed, upper-cased) and coupons that fall whole months
+    apart, and the rest with a reason. Zero-coupon bonds are among the rest: they accrue no coupon."""
     dc = F.upper(F.trim("day_count"))
     t = terms.withColumn("dc", dc)
-    ok = F.col("annual_rate").isNotNull() & F.col("dc").isin(*DAY_COUNTS)
+    regular = F.coalesce(F.col("frequency").isin(*FREQUENCIES), F.lit(False))
+    ok = F.col("annual_rate").isNotNull() & F.col("dc").isin(*DAY_COUNTS) & regular
     bad = t.where(~ok).select(
         "ticker", "day_count", "annual_rate",
-        F.when(F.col("annual_rate").isNull(), "unknown_rate").otherwise("unsupported_day_count").alias("reason"))
+        F.when(F.col("annual_rate").isNull(), "unknown_rate").when(~regular, "unsupported_frequency")
+        .otherwise("unsupported_day_count").alias("reason"))
     return t.where(ok), bad
 
 

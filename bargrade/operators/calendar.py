@@ -17,19 +17,20 @@ def with_next_date(bars: DataFrame) -> DataFrame:
     return bars.withColumn("next_date", F.lead("date").over(w))
 
 
-def align_weekdays(bars: DataFrame, value_cols=BAR_COLS) -> DataFrame:
+def align_weekdays(bars: DataFrame, value_cols=BAR_COLS, reached: bool = False) -> DataFrame:
     """Every weekday from each ticker's first to last bar date, with ``present``.
 
     Each bar emits the days up to the day before the next bar, so the expansion reuses
     the bars' partitioning and needs no per-ticker min/max join. Weekend bars emit no
     row of their own; a ticker with only weekend bars has no rows. Holidays are ordinary
-    weekdays here. ``bars`` may already carry ``next_date``.
+    weekdays here. ``bars`` may already carry ``next_date``. With ``reached``, a column of that
+    name has the date of the bar that brought the series to this day: its own, or the next one's.
     """
     if "next_date" not in bars.columns:
         bars = with_next_date(bars)
     end = F.coalesce(F.date_sub(F.col("next_date"), 1), F.col("date"))
     days = bars.select(
-        "ticker", F.col("date").alias("bar_date"), *value_cols,
+        "ticker", F.col("date").alias("bar_date"), "next_date", *value_cols,
         F.explode(F.sequence(F.col("date"), end)).alias("d"),
     ).where(is_weekday("d"))
     present = F.col("d") == F.col("bar_date")
@@ -37,6 +38,7 @@ def align_weekdays(bars: DataFrame, value_cols=BAR_COLS) -> DataFrame:
         "ticker", F.col("d").alias("date"),
         *[F.when(present, F.col(c)).alias(c) for c in value_cols],
         present.alias("present"),
+        *([F.when(present, F.col("d")).otherwise(F.col("next_date")).alias("reached")] if reached else []),
     )
 
 

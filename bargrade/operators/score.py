@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bargrade.functions.columns import clamp01
+from bargrade.operators.validate import validity_rate
 
 COMPONENTS = ("validity", "completeness", "outlier_score")
 GRADES = ("A", "B", "C", "F")
@@ -30,6 +31,14 @@ def with_grade(df: DataFrame) -> DataFrame:
     return c.withColumn("overall", overall).withColumn("grade", grade(F.col("overall")))
 
 
+def raw_components(n_rows: F.Column, n_violations: F.Column, n_aligned: F.Column, n_filled_rows: F.Column,
+                   n_returns: F.Column, n_outliers: F.Column) -> list[F.Column]:
+    """The three components from a ticker's counts, before clamping."""
+    return [validity_rate(n_rows, n_violations).alias("validity"),
+            (1 - n_filled_rows / F.greatest(n_aligned, F.lit(1))).alias("completeness"),
+            (1 - n_outliers / F.greatest(n_returns, F.lit(1))).alias("outlier_score")]
+
+
 def quality_grade(components: DataFrame) -> DataFrame:
     return with_grade(components).select("ticker", *COMPONENTS, "overall", "grade")
 

@@ -129,10 +129,8 @@ class DailyRun:
             F.coalesce("n_returns", F.lit(0)).cast("long").alias("n_returns"),
             F.coalesce("outlier_dates", F.array().cast("array<date>")).alias("outlier_dates"),
             *validate.CHECKS,
-            validate.validity_rate(F.col("n_rows"), F.col("n_violations")).alias("validity"),
-            (1 - F.coalesce("n_filled_rows", F.lit(0)) / F.greatest(n_al, F.lit(1))).alias("completeness"),
-            (1 - F.coalesce("n_outliers", F.lit(0)) / F.greatest(F.coalesce("n_returns", F.lit(0)), F.lit(1)))
-            .alias("outlier_score"),
+            *score.raw_components(F.col("n_rows"), F.col("n_violations"), n_al, F.coalesce("n_filled_rows", F.lit(0)),
+                                  F.coalesce("n_returns", F.lit(0)), F.coalesce("n_outliers", F.lit(0))),
         )
 
     @cached_property

@@ -1,5 +1,5 @@
-"""Jobs that write outputs: CSV sinks, the nightly quality job, scorecards per look-back
-period and the score history.
+"""Jobs that write outputs: CSV sinks, the nightly quality job and scorecards per look-back
+period.
 
 Every job writes to folders given by the caller (or a fresh folder under the shared
 ``spark.checkpoint.dir``) with overwrite semantics, so a rerun replaces its outputs.
@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bargrade.operators import fill, outliers, score, validate
 from bargrade.operators.calendar import gap_detect
-from bargrade.operators.fundamentals import month_ends
 from bargrade.plans.daily import CLEAN_COLUMNS, DEFAULT_RUN_TS, SCORECARD_COLUMNS, DailyRun
 from bargrade.schemas import BAR_COLS
 from bargrade.sources.bars import PERIODS, normalize_bars, period_filter, ticker_key
@@ -187,56 +186,3 @@ def scorecard_by_period(raw: DataFrame, splits: DataFrame, dividends: DataFrame,
     run = DailyRun(bars=pbars, splits=for_each(splits, periods), dividends=for_each(dividends, periods))
     sc = split_key(run.scorecard, "period")
     return sc.select("ticker", "period", "n_rows", "overall", "grade", "status")
-
-
-GRADE_RANK = {"A": 0, "B": 1, "C": 2, "F": 3}
-
-
-def score_runs(raw: DataFrame, splits: DataFrame, dividends: DataFrame,
-               months: list[dt.date]) -> DataFrame:
-    """Scorecards of runs at the given month ends, computed together: the run at M sees
-    the bars dated on or before M and the events with ex-dates on or before M.
-
-    Each bar and event is copied to every run it belongs to (the runs from its own
-    month on), and the series key becomes (ticker, run).
-    """
-    ms = sorted(set(months))
-    runs = F.array(*[F.lit(m) for m in ms])
-    bars = normalize_bars(raw)
-    b = bars.withColumn("_m", F.explode(F.filter(runs, lambda m: m >= F.col("date"))))
-    s = splits.withColumn("_m", F.explode(F.filter(runs, lambda m: m >= F.col("ex_date"))))
-    d = dividends.withColumn("_m", F.explode(F.filter(runs, lambda m: m >= F.col("ex_date"))))
-    tag = F.col("_m").cast("string")
-    run = DailyRun(bars=keyed(b, tag).drop("_m"), splits=keyed(s, tag).drop("_m"),
-                   dividends=keyed(d, tag).drop("_m"))
-    sc = split_key(run.scorecard, "_m")
-    return sc.select("ticker", F.to_timestamp(F.col("_m")).alias("run_ts"), "overall", "grade")
-
-
-def append_runs(runs: DataFrame, history_path: str) -> None:
-    """Append runs to the history table, partitioned by run; a rerun of a run replaces
-    that run's partition instead of duplicating its rows."""
-    (runs.withColumn("run", F.date_format("run_ts", "yyyy-MM-dd")).repartition("run")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run")
-     .parquet(history_path))
-
-
-def score_changes(history: DataFrame) -> DataFrame:
-    """Per ticker and run: the previous run's score, the change, and whether the grade
-    got worse."""
-    w = Window.partitionBy("ticker").orderBy("run_ts")
-    rank = F.create_map(*[x for g, r in GRADE_RANK.items() for x in (F.lit(g), F.lit(r))])
-    h = history.select("ticker", "run_ts", "overall", "grade")
-    h = h.withColumn("prev_overall", F.lag("overall").over(w)).withColumn("_pg", F.lag("grade").over(w))
-    return h.select("ticker", "run_ts", "overall", "grade", "prev_overall",
-                    (F.col("overall") - F.col("prev_overall")).alias("delta"),
-                    F.coalesce(rank[F.col("grade")] > rank[F.col("_pg")], F.lit(False)).alias("degraded"))
-
-
-def score_history(spark: SparkSession, raw: DataFrame, splits: DataFrame, dividends: DataFrame,
-                  history_path: str, start: dt.date = dt.date(2015, 1, 31),
-                  end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
-    """Backfill the history with one run per month end from ``start`` to ``end`` and
-    report the change of each ticker's score against its previous run."""
-    append_runs(score_runs(raw, splits, dividends, month_ends(start, end)), history_path)
-    return score_changes(spark.read.parquet(history_path))

@@ -16,7 +16,7 @@ from bargrade.functions.columns import nan_to_null
 from bargrade.operators import (
     assets, calendar, fill, fundamentals, outliers, profile, reconcile, research, returns, score, stale, ticks, vendors)
 from bargrade.operators import validate as checks
-from bargrade.plans import comparisons, instruments, jobs
+from bargrade.plans import comparisons, history, instruments, jobs
 from bargrade.plans.daily import DEFAULT_RUN_TS, DailyRun
 from bargrade.schemas import BAR_COLS
 from bargrade.session import run_folder
@@ -261,8 +261,8 @@ def scorecard_by_period(spark, root, as_of: dt.date = AS_OF):
 
 def score_history(spark, root):
     t = Tables(spark, root)
-    return jobs.score_history(spark, t.daily_bars, t.split_events, t.dividend_events,
-                              run_folder(spark, "score_history"))
+    return history.score_history(spark, t.daily_bars, t.split_events, t.dividend_events,
+                                 run_folder(spark, "score_history"))
 
 
 # Distribution profiles ---------------------------------------------------------------

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bargrade.functions.columns import false_if_null, utc_minute, with_rolling_robust_score
+from bargrade.operators.returns import log_return
 from bargrade.operators.ticks import ROWS_PER_BLOCK, is_print, session_of, with_block
 from bargrade.schemas import QUOTE_TICKS
 
@@ -208,7 +209,7 @@ class TickStreamJob:
         fin = in_series_blocks(pool.where(F.col("ctx") | is_final), self.rows_per_block, WINDOW)
         w = Window.partitionBy("ticker", "block").orderBy("event_time", "seq")
         fin = fin.withColumn("_prev", F.lag("mid").over(w)).withColumn(
-            "ret", F.when(F.col("ctx"), F.col("ret")).otherwise(F.log(F.col("mid") / F.col("_prev"))))
+            "ret", F.when(F.col("ctx"), F.col("ret")).otherwise(log_return(F.col("mid"), F.col("_prev"))))
         fin = with_rolling_robust_score(fin, "ret", w.rowsBetween(-(WINDOW - 1), 0), MIN_PERIODS, "_z")
         # A tick's own return decides its score; a null return (a ticker's first tick) has 0.
         fin = fin.withColumn("modified_z", F.when(F.col("ret").isNull(), F.lit(0.0)).otherwise(F.col("_z")))

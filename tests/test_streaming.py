@@ -118,3 +118,16 @@ def test_quiet_batches_stops_and_repeats_change_nothing(spark, tmp_path):
     job.process(table(rows[40:]), 3)  # a batch repeated after a restart
     job.finish()
     assert rows_of(job) == rows_of(whole)
+
+
+def test_quotes_of_zero_do_not_stop_the_stream(spark, tmp_path):
+    """Made-up quotes: an empty book sends bid and ask as 0 twice in a row."""
+    start = dt.datetime(2024, 1, 2, 15, tzinfo=dt.timezone.utc)
+    quotes = [10.0, 0.0, 0.0, 10.0]
+    rows = [("AAA", i, start + dt.timedelta(seconds=i), q, q, 10.0, 5.0, "V", None) for i, q in enumerate(quotes)]
+    job = TickStreamJob(spark, "", str(tmp_path / "job"), bars=False)
+    job.process(spark.createDataFrame(rows, QUOTE_TICKS), 0)
+    job.finish()
+    found = [(r.ret, r.modified_z) for r in job.output("outliers").orderBy("seq").collect()]
+    assert found == [(None, 0.0), (float("-inf"), 0.0), (None, 0.0), (float("inf"), 0.0)]
+    assert job.output("routes/clean").count() == 4

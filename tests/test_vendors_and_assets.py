@@ -81,3 +81,16 @@ def test_last_session_skips_holidays_and_weekends(spark):
     holidays = spark.createDataFrame(new_year, "exchange string, holiday_date date")
     found = {r.exchange: r.last_session for r in instruments.last_sessions(holidays, dt.date(2024, 1, 8)).collect()}
     assert found == {"X": dt.date(2023, 12, 29), "Y": dt.date(2024, 1, 8)}
+
+
+def test_bonds_without_regular_coupons_are_listed(spark):
+    day = dt.date(2024, 1, 2)
+    terms = spark.createDataFrame(
+        [("ZERO", day, dt.date(2034, 1, 2), 0.0, 100.0, 0, "30/360"), ("HALF", day, dt.date(2034, 1, 2), 0.04, 100.0, 2, " act/365 "),
+         ("NONE", day, dt.date(2034, 1, 2), 0.04, 100.0, None, "30/360")],
+        "ticker string, issue_date date, maturity_date date, annual_rate double, face double, frequency int, day_count string")
+    later = day + dt.timedelta(days=73)
+    bars = spark.createDataFrame([(t, later, 99.0) for t in ("ZERO", "HALF", "NONE")], "ticker string, date date, close double")
+    assert [(r.ticker, round(r.accrued, 9)) for r in assets.accrued_interest(bars, terms).collect()] == [("HALF", 0.8)]
+    assert {(r.ticker, r.reason) for r in assets.bond_terms(terms)[1].collect()} == {
+        ("ZERO", "unsupported_frequency"), ("NONE", "unsupported_frequency")}
