@@ -14,13 +14,17 @@ BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 
 
-def text_udf(work: Callable[..., pa.Array], kind: str) -> Callable[..., Column]:
-    """A column function that runs ``work`` on Arrow columns in Python workers.
+def bound_batches() -> None:
+    """Bound Arrow batches by bytes, since ten thousand long texts would not fit beside each other.
 
-    Batches are bounded by bytes, since ten thousand long texts would not fit beside each other. The
-    bound is a session setting; it stays in place, as the plan is made only when the result is used.
+    This is a setting of the session; it stays in place, as a plan is made only when its result is used.
     """
     SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def text_udf(work: Callable[..., pa.Array], kind: str) -> Callable[..., Column]:
+    """A column function that runs ``work`` on Arrow columns, in batches of bounded size, in Python workers."""
+    bound_batches()
     return F.arrow_udf(work, kind)
 
 

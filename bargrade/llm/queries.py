@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bargrade.llm import (
+    alignment,
     credentials,
+    infill,
     language,
     licenses,
     near_duplicates,
@@ -20,10 +22,13 @@ from bargrade.llm import (
     packing,
     quality,
     sentence_pieces,
+    token_files,
     topk,
 )
+from bargrade.session import run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 GOOD_QUALITY = 0.7
@@ -39,6 +44,11 @@ def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _definition(name: str) -> str:
+    with open(_vocabulary(name), encoding="utf-8") as f:
+        return f.read()
+
+
 def _held_out() -> Column:
     """A quarter of all documents, chosen by a checksum of their id, is kept from training."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
@@ -46,8 +56,7 @@ def _held_out() -> Column:
 
 def place_documents(documents: DataFrame) -> DataFrame:
     """Tokenise documents, cut them into pieces and pack these into sequences; ids are given as a checksum."""
-    with open(_vocabulary(WORD_TOKENIZER), encoding="utf-8") as f:
-        cut = packing.token_pieces(F.col("text"), f.read(), END_OF_DOCUMENT)
+    cut = packing.token_pieces(F.col("text"), _definition(WORD_TOKENIZER), END_OF_DOCUMENT)
     pieces = (documents.select("doc_id", F.inline(cut))
               .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
     return packing.pack(pieces, ["doc_id", "start"])
@@ -148,3 +157,40 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document by pairs of words, and whether it stays as the group's first."""
     groups = near_duplicates.near_duplicates(_table(spark, folder, "documents"), size=2, percent=80)
     return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its middle moved to the end: how it was cut, a digest of the result, and one of the text
+    rebuilt from it."""
+    rearranged = infill.middle_last(_table(spark, folder, "documents").select("doc_id", "text"))
+    return rearranged.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to compact files in order of ``doc_id``, and tell where each document lies."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    # Texts are sorted before they are tokenised, as sorting looks at its input twice.
+    in_order = documents.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    out = run_folder(spark, "token_ids")
+    token_files.write_token_files(in_order.select(
+        "doc_id", token_files.token_ids(F.col("text"), _definition(BYTE_TOKENIZER), END_OF_DOCUMENT).alias("ids")), out)
+    stored = token_files.read_token_files(spark, out, "doc_id", documents.schema["doc_id"].dataType.simpleString())
+    return stored.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                         F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how usual its matches are in the corpus."""
+    aligned = alignment.align_tokens(F.col("text"), _definition(BYTE_TOKENIZER),
+                                     sentence_pieces.read_model(_vocabulary(PIECE_MODEL)))
+    out = f"{run_folder(spark, 'aligned_tokens')}/documents"
+    (_table(spark, folder, "documents").select("doc_id", aligned.alias("x"), F.monotonically_increasing_id().alias("row"))
+     .select("row", "doc_id", "x.n_a", "x.n_b", "x.n_groups", "x.n_links", "x.links",
+             F.when(F.col("x.groups") != "", F.sha2("x.groups", 256)).otherwise("").alias("groups_sha256"))
+     .write.parquet(out))
+    stored = spark.read.parquet(out)
+    scored = stored.drop("links").join(alignment.score_links(stored, "row"), "row", "left")
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+                         F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
