@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bargrade.llm.sampling import about
+from bargrade.llm.spans import blocks, bound, merged, running
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -27,21 +28,22 @@ SMOOTHING = 5
 KINDS = ["assign", "access", "hex", "random"]
 
 
+SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
+
+
 def _spans(text: Column, pattern: str, kind: str, keep=lambda match: F.lit(True)) -> Column:
     """``array<struct<start, kind, end>>`` of the matches that ``keep`` accepts, in code points, end exclusive."""
-    empty = F.expr("CAST(array() AS array<struct<start:bigint,kind:int,end:bigint>>)")
-    between = F.split(text, pattern, -1)
-    parts = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
+    # Text before each match; the stretch after the last one has no match beside it.
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.length(part["hit"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        spans = F.when(part["hit"].isNotNull() & keep(part["hit"]), F.concat(done["spans"], F.array(span)))
-        return F.struct(F.coalesce(end, done["at"]).alias("at"), F.coalesce(spans, done["spans"]).alias("spans"))
+    def located(parts: Column) -> Column:
+        ends = running(parts, F.lit(0), lambda at, part: at + F.length(part["gap"]) + F.length(part["hit"]), "bigint")
+        hits = F.filter(F.zip_with(parts, ends, lambda part, end: F.struct(part["hit"].alias("hit"), end.alias("end"))),
+                        lambda x: x["hit"].isNotNull() & keep(x["hit"]))
+        return F.transform(hits, lambda x: F.struct(
+            (x["end"] - F.length(x["hit"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), x["end"].alias("end")))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda done: done["spans"])).otherwise(empty)
+    return F.when(text.rlike(pattern), bound(parts, located)).otherwise(F.array()).cast(SPANS)
 
 
 def labelled_samples(documents: DataFrame, key: str, most_documents: int = 2_000, n_random: int = 20_000) -> DataFrame:
@@ -125,25 +127,38 @@ def find_secrets(text: Column, ratios: list[float], least_length: int = 16, leas
     base = F.concat(_spans(text, ASSIGN, "assign", long_value), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"))
     random = _spans(text, TOKEN % least_length, "random", is_random)
 
-    def covered(span: Column) -> Column:
-        return F.aggregate(F.sort_array(base), span["start"], lambda at, b: F.when(
-            b["start"] <= at, F.greatest(at, b["end"])).otherwise(at)) >= span["end"]
+    def uncovered(random: Column, covers: Column) -> Column:
+        """Random spans that reach beyond the last stretch of pattern matches begun by then."""
+        known = F.transform(covers, lambda c: F.struct(c["start"].alias("start"), F.lit(-1).alias("kind"), c["end"].alias("end")))
+        return bound(F.sort_array(F.concat(known, random)), lambda spans: F.transform(F.filter(F.zip_with(
+            spans, running(spans, F.lit(0), lambda reach, s: F.when(s["kind"] < 0, s["end"]).otherwise(reach), "bigint"),
+            lambda s, reach: F.struct(s.alias("span"), reach.alias("reach"))),
+            lambda x: (x["span"]["kind"] >= 0) & (x["span"]["end"] > x["reach"])), lambda x: x["span"]))
+
+    def together(found: Column) -> Column:
+        new = F.when((F.size(found["base"]) == 0) | (F.size(found["random"]) == 0), found["random"]).otherwise(
+            uncovered(found["random"], merged(found["base"], touching=True)))
+        return F.sort_array(F.concat(found["base"], new))
 
-    new = F.filter(random, lambda r: ~covered(r))
-    return F.sort_array(F.concat(base, new))
+    return bound(F.struct(F.sort_array(base).alias("base"), random.alias("random")), together)
 
 
 def mask(text: Column, spans: Column, by: str = "[SECRET]") -> Column:
     """The text with each stretch of sorted, possibly overlapping spans replaced. Without spans it stays as it is."""
 
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))
-        fresh = (span["start"] >= done["at"]) | (done["at"] == 0)
-        at = F.greatest(done["at"], span["end"]).cast("int")
-        return F.struct(at.alias("at"), F.when(fresh, F.concat(done["out"], before, F.lit(by)))
-                        .otherwise(done["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) > 0, F.aggregate(
-        spans, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    )).otherwise(text)
+    def kept(gaps: Column) -> Column:
+        """The text in the gaps. Characters are counted from the start of a block of gaps, not of the text."""
+        return F.flatten(F.transform(blocks(gaps), lambda block: bound(
+            F.struct(F.get(block, 0)["start"].alias("first"), F.substring(
+                text, (F.get(block, 0)["start"] + 1).cast("int"),
+                (F.element_at(block, -1)["end"] - F.get(block, 0)["start"]).cast("int")).alias("text")),
+            lambda part: F.transform(block, lambda gap: F.substring(
+                part["text"], (gap["start"] - part["first"] + 1).cast("int"), (gap["end"] - gap["start"]).cast("int"))))))
+
+    def gaps(covers: Column) -> Column:
+        since = F.concat(F.array(F.lit(0).cast("bigint")), F.transform(covers, lambda c: c["end"]))
+        until = F.concat(F.transform(covers, lambda c: c["start"]), F.array(F.length(text).cast("bigint")))
+        return F.zip_with(since, until, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+    masked = bound(bound(merged(spans, touching=False), gaps), lambda g: F.array_join(kept(g), by))
+    return F.when(F.size(spans) > 0, masked).otherwise(text)

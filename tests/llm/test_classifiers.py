@@ -1,5 +1,8 @@
 """Language and quality models: held-out accuracy and odd texts."""
 
+import math
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -24,6 +27,48 @@ def test_languages_of_unseen_texts(spark, documents):
         assert 0 <= r.score <= 1
 
 
+def test_long_texts_in_no_learnt_language_have_a_low_score(documents):
+    rows = documents(sentences("en", 40, 1)).union(documents(sentences("de", 40, 2), "de"))
+    asked = ["Wieczorem nad rzeką zrobiło się chłodno, więc wszyscy wrócili do domu. " * 200, "xq vzk jjw qpx kkz " * 500,
+             "they water the garden of the house " * 200, "the"]
+    scores = documents(asked).select("doc_id", language.identify(F.col("text"), language.fit(rows, "doc_id"))["score"]).collect()
+    assert [s > 0.6 for _, s in sorted(map(tuple, scores))] == [False, False, True, True]
+
+
+def test_predictions_equal_a_plain_count(documents):
+    """Each word's log frequency, else the mean of its longest known n-grams, summed up with dictionaries."""
+    texts = {"en": sentences("en", 15, 1), "de": sentences("de", 25, 2)}
+    counts = {n: {name: Counter() for name in texts} for n in range(5)}  # 0: whole words
+    for name, some in texts.items():
+        for word in " ".join(some).split():
+            counts[0][name][word] += 1
+            for n in range(1, 5):
+                marked = f" {word} " if n > 1 else word
+                counts[n][name].update(marked[i:i + n] for i in range(len(marked) - n + 1))
+
+    def score(n, name, key):
+        keys = set().union(*counts[n].values())
+        total = sum(counts[n][name].values()) + 0.5 * len(keys)
+        return math.log((counts[n][name][key] + 0.5) / total) if key in keys else None
+
+    def of_word(word, name):
+        for n in (0, 4, 3, 2, 1):
+            marked = f" {word} " if n > 1 else word
+            parts = [word] if n == 0 else [marked[i:i + n] for i in range(len(marked) - n + 1)]
+            known = [s for s in (score(n, name, p) for p in parts) if s is not None]
+            if known:
+                return sum(known) / len(known)
+        return 0.0
+
+    rng = np.random.default_rng(9)
+    words = "the der houses wassern gardenes nichts they undone of q xx hat hand tee".split()
+    asked = [" ".join(rng.choice(words, k)) for k in (1, 1, 2, 2, 3, 3, 5, 8) * 5]
+    expected = [max(("de", "en"), key=lambda name: sum(of_word(w, name) for w in text.split())) for text in asked]
+    model = language.fit(documents(texts["en"]).union(documents(texts["de"], "de")), "doc_id")
+    found = documents(asked).select("doc_id", language.identify(F.col("text"), model)["lang_pred"]).collect()
+    assert [name for _, name in sorted(map(tuple, found))] == expected
+
+
 def test_without_labels_every_language_is_unknown(documents):
     model = language.fit(documents(["some text"], lang=None), "doc_id")
     found = documents(["some text", None]).select(language.identify(F.col("text"), model).alias("x")).select("x.*").collect()
@@ -48,7 +93,7 @@ def test_quality_without_labels_or_with_one(spark, documents):
 
 def test_a_rare_language_is_learnt_beside_a_large_one(documents):
     rows = documents(sentences("en", 900, 5)).union(documents(["το σπίτι και ο κήπος"], "el"))
-    model = language.fit(rows, "doc_id", most_rows=30, most_words=12, most_grams=60)
+    model = language.fit(rows, "doc_id", most_rows=30)
     found = documents(["ο κήπος και το σπίτι", "they water the garden"]).select(
         "doc_id", language.identify(F.col("text"), model).alias("x")).select("doc_id", "x.lang_pred").collect()
     assert dict(map(tuple, found)) == {0: "el", 1: "en"}
