@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bargrade.llm import credentials, language, near_duplicates, quality, queries
 from bargrade.session import run_folder
 
-LEAST_LANGUAGE_SCORE = 0.5
+LEAST_LANGUAGE_SCORE = 0.6  # usual texts have about 1, other languages and random words less than 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -23,7 +23,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text is clearly in one of the corpus's languages. A missing ``lang`` is filled in."""
+    """Documents that read like usual texts of one of the corpus's languages. A missing ``lang`` is filled in."""
     model = language.fit(docs, "doc_id")
     found = docs.select(F.struct(*docs.columns).alias("doc"), language.identify(F.col("text"), model).alias("found"))
     sure = found.where((F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE))
