@@ -65,7 +65,8 @@ def cut_texts(texts: pa.Array, first: np.ndarray, second: np.ndarray, ending: in
 
     ``first`` and ``second`` are large random numbers; their remainders are the units before the two cuts.
     """
-    _, offsets, data = texts.cast(pa.large_string()).buffers()
+    texts = texts.cast(pa.large_string())  # has an offset of its own
+    _, offsets, data = texts.buffers()
     borders = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     low = int(borders[0])
     size = int(borders[-1]) - low
