@@ -47,6 +47,14 @@ def _differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b) & F.coalesce(far, F.lit(True))
 
 
+def rows_differ(a: str, b: str) -> Column:
+    """Whether two structs of a clean row differ in a price, the volume or the outlier flag, beyond rounding."""
+    out = F.col(f"{a}.is_outlier") != F.col(f"{b}.is_outlier")
+    for c in BAR_COLS:
+        out = out | _differs(F.col(f"{a}.{c}"), F.col(f"{b}.{c}"))
+    return out
+
+
 def restatement_impact(raw: DataFrame, splits: DataFrame, dividends: DataFrame) -> DataFrame:
     """Clean rows that differ between the bars as first delivered and as last restated.
 
@@ -66,11 +74,8 @@ def restatement_impact(raw: DataFrame, splits: DataFrame, dividends: DataFrame)
     values = F.struct(*BAR_COLS, "is_outlier")
     days = split_key(run.clean_bars, "version").groupBy("ticker", "date").agg(
         *[F.max(F.when(F.col("version") == v, values)).alias(v) for v in names])
-    changed = F.col("original.is_outlier") != F.col("current.is_outlier")
-    for c in BAR_COLS:
-        changed = changed | _differs(F.col(f"original.{c}"), F.col(f"current.{c}"))
     restated = rows.groupBy("ticker", "date").agg((F.min("received_at") < F.max("received_at")).alias("restated"))
-    return days.where(changed).join(restated.where("restated"), ["ticker", "date"], "left").select(
+    return days.where(rows_differ("original", "current")).join(restated.where("restated"), ["ticker", "date"], "left").select(
         "ticker", "date", F.coalesce("restated", F.lit(False)).alias("restated"),
         *[F.col(f"{v}.close").alias(f"{v}_close") for v in names],
         *[F.col(f"{v}.is_outlier").alias(f"{v}_is_outlier") for v in names])
