@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from bargrade.llm.arrow import by_slices, ranges, text_udf
 from bargrade.llm.sentence_pieces import MARK
-from bargrade.llm.space_chunks import as_written, space_chunks
+from bargrade.llm.space_chunks import as_written, byte_level_alphabet, space_chunks
 
 LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())])
 ALIGNED = pa.struct([("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()),
@@ -33,14 +33,6 @@ CHUNKS_AT_ONCE = 2_000
 MOST_BROADCAST_PAIRS = 1_000_000  # of about 40 bytes
 
 
-def byte_level_alphabet() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies: printable ones of Latin-1 for
-    themselves, and the rest, in order, shifted beyond it."""
-    printable = {b for b in range(33, 256) if not 127 <= b <= 160 and b != 173}
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def cuts(spans: list[int], tokens: list[bytes], whole: list[bool]) -> list[int]:
     """Where each token ends, in bytes. Spans are right for tokens of whole characters; others are measured."""
     out, at = [], 0

@@ -29,16 +29,43 @@ from tokenizers import Tokenizer
 
 from bargrade.llm.arrow import bound_batches, by_slices, text_udf
 from bargrade.llm.chunk_table import ChunkTable
-from bargrade.llm.space_chunks import as_written, space_chunks
+from bargrade.llm.space_chunks import as_written, byte_level_alphabet, space_chunks
 
 CHUNK = 1 << 16
 PLANES = 4
 MAGIC = b"IDPLANE1"
 TAIL = "<QQQ8s"
 MOST_IDS = 8_000_000  # of distinct chunks that a task remembers, about 300 MB with the chunks
+LAST_LATIN = "\u024f"
 ROWS_AT_ONCE = 1 << 20  # ids handed to Spark together when a file is read
 
 
+class ByteLevelWords:
+    """Tokenises chunks of texts. Latin words, also before a full stop or comma, need only the tokenizer's model, as
+    none of its other steps would cut or change them."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+        self.library = Tokenizer.from_str(definition)
+        self.model = self.library.model
+        self.names = {byte: name for name, byte in byte_level_alphabet().items()}
+        self.marks = {mark: [self.library.token_to_id(mark)] for mark in ".,"}
+
+    def segment(self, keys: list[str]) -> list[list[int]]:
+        found, others = {}, []
+        for key in keys:
+            mark = self.marks.get(key[-1], [])
+            word = key[:-1] if mark else key
+            if word.isalpha() and max(word) <= LAST_LATIN:
+                written = f" {word}".encode().decode("latin-1").translate(self.names)
+                found[key] = [token.id for token in self.model.tokenize(written)] + mark
+            else:
+                others.append(key)
+        encoded = self.library.encode_batch_fast(list(map(as_written, others)), add_special_tokens=False)
+        found.update(zip(others, (e.ids for e in encoded)))
+        return [found[key] for key in keys]
+
+
 def token_ids(text: Column, definition: str, end_id: int) -> Column:
     """``binary``: the ids of each whole text and ``end_id``, as little-endian unsigned 32-bit numbers.
 
@@ -46,15 +73,9 @@ def token_ids(text: Column, definition: str, end_id: int) -> Column:
     """
     made: list[ChunkTable] = []
 
-    def start() -> ChunkTable:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        library = Tokenizer.from_str(definition)
-        return ChunkTable(lambda keys: [e.ids for e in library.encode_batch_fast(
-            list(map(as_written, keys)), add_special_tokens=False)], most_ids=MOST_IDS)
-
     def ids(texts: pa.Array) -> pa.Array:
         if not made:
-            made.append(start())
+            made.append(ChunkTable(ByteLevelWords(definition).segment, most_ids=MOST_IDS))
         return by_slices(texts, work, pa.binary())
 
     def work(texts: pa.Array) -> pa.Array:

@@ -3,8 +3,10 @@
 import hashlib
 import os
 import re
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -66,6 +68,22 @@ def test_middle_moves_to_the_end_and_back(spark, table):
     assert forms == {"plain", "psm", "spm"}
 
 
+def test_parts_of_a_column_are_cut_like_the_whole():
+    texts = pa.array([t or "" for t in ODD])
+    numbers = np.arange(7, 7 + len(ODD)), np.arange(100, 100 + len(ODD))
+    whole = infill.cut_texts(texts, *numbers).to_pylist()
+    for at in range(0, len(ODD), 5):
+        part = infill.cut_texts(texts.slice(at, 5), *(n[at:at + 5] for n in numbers))
+        assert part.to_pylist() == whole[at:at + 5]
+
+
+def test_words_equal_the_librarys():
+    words = token_files.ByteLevelWords(open(vocabulary("byte_bpe_50k.json"), encoding="utf-8").read())
+    keys = ["house", "house.", "a,", "éclair", "ſtraße.", "ﬁ", "x..", ".", "don't", "日本", " first", "ŉǆ,", "Ünïcödé", "ª"]
+    expected = [words.library.encode(as_written(k), add_special_tokens=False).ids for k in keys]
+    assert words.segment(keys) == expected
+
+
 def test_marked_bytes_against_a_loop():
     rng = np.random.default_rng(3)
     data = rng.choice(np.array([0, 9, 10, 11, 138, 255, 128], np.uint8), 4096)
@@ -81,7 +99,7 @@ def test_token_files_give_back_the_librarys_ids(spark, table):
     expected, start = {}, 0
     for i, text in enumerate(ODD):
         ids = np.array(library.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
-        expected[i] = (start, len(ids), int(__import__("zlib").crc32(ids.tobytes())))
+        expected[i] = (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     assert {r.doc_id: tuple(r)[1:] for r in queries.stored_token_ids(spark, table).collect()} == expected
 
