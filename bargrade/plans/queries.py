@@ -244,10 +244,12 @@ def grade_counts(spark, root):
 
 
 def flagged_series(spark, root):
-    run = _run(spark, root)
-    sc = run.scorecard.select("ticker", "n_outliers", "grade")
-    return run.clean_bars.select("ticker", "date", "close", "log_return", "realized_vol_20d", "is_outlier").join(
-        sc, "ticker", "left")
+    """The daily series is written once; the rows and the scores beside them are both read from it."""
+    run, folder = _run(spark, root), run_folder(spark, "flagged_series")
+    run.enriched.write.parquet(f"{folder}/series")
+    series = spark.read.parquet(f"{folder}/series")
+    sc = run.scorecard_from(series).select("ticker", "n_outliers", "grade")
+    return series.select("ticker", "date", "close", "log_return", "realized_vol_20d", "is_outlier").join(sc, "ticker", "left")
 
 
 def quality_dashboard(spark, root):
@@ -381,19 +383,22 @@ def backtest_panel(spark, root):
 
 # Other sources and asset classes -----------------------------------------------------
 
+def _decisions(spark, root, query: str) -> tuple[DataFrame, DataFrame]:
+    """Both vendors' bars joined once: every decision, and the bars that follow from them, as stored tables."""
+    folder = run_folder(spark, query)
+    vendor = reconcile.vendor_bars_as_source(Tables(spark, root).vendor_bars)
+    reconcile.decisions(_bars(spark, root), vendor).write.parquet(f"{folder}/decisions")
+    decided = spark.read.parquet(f"{folder}/decisions")
+    reconcile.reconciled_bars(decided).write.parquet(f"{folder}/bars")
+    return decided, spark.read.parquet(f"{folder}/bars")
+
+
 def vendor_reconcile(spark, root):
-    t = Tables(spark, root)
-    log = reconcile.decisions(_bars(spark, root), reconcile.vendor_bars_as_source(t.vendor_bars))
-    _keep(spark, "vendor_reconcile", bars=reconcile.reconciled_bars(log), decisions=reconcile.decision_log(log))
-    return reconcile.decision_log(log)
+    return reconcile.decision_log(_decisions(spark, root, "vendor_reconcile")[0])
 
 
 def reconciled_bars(spark, root):
-    t = Tables(spark, root)
-    log = reconcile.decisions(_bars(spark, root), reconcile.vendor_bars_as_source(t.vendor_bars))
-    bars = reconcile.reconciled_bars(log)
-    _keep(spark, "reconciled_bars", bars=bars)
-    return bars
+    return _decisions(spark, root, "reconciled_bars")[1]
 
 
 def point_in_time(spark, root):
