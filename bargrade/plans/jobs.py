@@ -68,7 +68,7 @@ def fill_audit_csv_sink(audit: DataFrame, path: str) -> DataFrame:
     return read_csv_by_ticker(audit.sparkSession, path, AUDIT_SCHEMA)
 
 
-def _report_documents(run: DailyRun, series: DataFrame, gaps_threshold: int = 5) -> DataFrame:
+def report_documents(run: DailyRun, series: DataFrame, gaps_threshold: int = 5) -> DataFrame:
     """One nested quality document per ticker: validation counts, gaps, fill counts,
     outlier dates, score and run stamp."""
     gaps = gap_detect(run.bars, gaps_threshold).groupBy("ticker").agg(
@@ -112,7 +112,7 @@ def daily_quality_job(spark: SparkSession, raw: DataFrame, splits: DataFrame | N
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ticker")
      .parquet(f"{out_dir}/fill_audit"))
     # The folder is named by a copy of the ticker, as a partition column is left out of the documents.
-    (_report_documents(run, series).withColumn("for_ticker", F.col("ticker")).repartition("ticker")
+    (report_documents(run, series).withColumn("for_ticker", F.col("ticker")).repartition("ticker")
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("for_ticker")
      .option("ignoreNullFields", "false").json(f"{out_dir}/reports"))
     if splits is not None or dividends is not None:

@@ -243,11 +243,23 @@ def grade_counts(spark, root):
     return score.grade_counts(_run(spark, root).scorecard)
 
 
+def _stored_series(run: DailyRun, query: str) -> DataFrame:
+    """The run's daily series, written once for all that is read from it."""
+    folder = run_folder(run.bars.sparkSession, query)
+    run.enriched.write.parquet(f"{folder}/series")
+    return run.bars.sparkSession.read.parquet(f"{folder}/series")
+
+
+def quality_documents(spark, root):
+    """One nested document per ticker: failed checks, gaps, filled days, outlier dates and scores."""
+    run = _run(spark, root)
+    return jobs.report_documents(run, _stored_series(run, "quality_documents"))
+
+
 def flagged_series(spark, root):
     """The daily series is written once; the rows and the scores beside them are both read from it."""
-    run, folder = _run(spark, root), run_folder(spark, "flagged_series")
-    run.enriched.write.parquet(f"{folder}/series")
-    series = spark.read.parquet(f"{folder}/series")
+    run = _run(spark, root)
+    series = _stored_series(run, "flagged_series")
     sc = run.scorecard_from(series).select("ticker", "n_outliers", "grade")
     return series.select("ticker", "date", "close", "log_return", "realized_vol_20d", "is_outlier").join(sc, "ticker", "left")
 
