@@ -30,6 +30,7 @@ from bargrade.session import run_folder
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+LICENSE_TEXTS = "/usr/share/common-licenses"  # where Debian and its relatives keep them
 END_OF_DOCUMENT = 2
 GOOD_QUALITY = 0.7
 QUERY_EVERY = 20
@@ -98,7 +99,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence names and licence texts found in each document, with where the names stand."""
-    found = _table(spark, folder, "documents").select("doc_id", licenses.scan_licenses(F.col("text")).alias("x"))
+    scanned = licenses.scan_licenses(F.col("text"), texts=licenses.whole_texts(LICENSE_TEXTS))
+    found = _table(spark, folder, "documents").select("doc_id", scanned.alias("x"))
     names = F.filter("x.spans", lambda s: s["name"])
 
     def labels(spans: Column) -> Column:
