@@ -11,7 +11,7 @@ How often two ids are linked across the corpus tells which token of one vocabula
 from __future__ import annotations
 
 import os
-from itertools import accumulate, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,29 +33,39 @@ CHUNKS_AT_ONCE = 2_000
 MOST_BROADCAST_PAIRS = 1_000_000  # of about 40 bytes
 
 
-def cuts(spans: list[int], tokens: list[bytes], whole: list[bool]) -> list[int]:
-    """Where each token ends, in bytes. Spans are right for tokens of whole characters; others are measured."""
-    out, at = [], 0
-    for end, token, is_whole in zip(spans, tokens, whole):
-        at = end if is_whole else at + len(token)
-        out.append(at)
-    return out
+class Tokens:
+    """The tokens of many chunks in a row: ids, the chunk that each belongs to, and where each ends in the bytes of
+    all chunks. Spans are right for tokens of whole characters; others are measured by their own bytes."""
 
+    def __init__(self, ids: np.ndarray, counts: np.ndarray, spans: np.ndarray, whole: np.ndarray, lengths: np.ndarray):
+        self.ids, self.counts = ids, counts
+        self.chunk = np.repeat(np.arange(len(counts)), counts)
+        self.ends = np.where(whole, spans, np.cumsum(lengths[ids]))
 
-def align(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> tuple[list[int], str, int]:
-    """All linked pairs of ids (the first one in the upper 32 bits), the groups between common cuts as text, and
-    their number."""
-    links, groups = [], []
-    i = j = first_a = first_b = 0
-    while i < len(a):
-        links.append(a[i] << 32 | b[j])
-        end_a, end_b = ends_a[i], ends_b[j]
-        i += end_a <= end_b
-        j += end_b <= end_a
-        if end_a == end_b:
-            groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-            first_a, first_b = i, j
-    return links, ";".join(groups), len(groups)
+
+def linked(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of overlapping tokens in order, as one number with the first id in the upper 32 bits, and their chunks.
+
+    Between two neighbouring cuts of either kind lies exactly one token of each."""
+    cuts = np.union1d(a.ends, b.ends)
+    at_a, at_b = np.searchsorted(a.ends, cuts), np.searchsorted(b.ends, cuts)
+    return a.ids[at_a].astype(np.int64) << 32 | b.ids[at_b], a.chunk[at_a]
+
+
+def grouped(a: Tokens, b: Tokens, decimals: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """For each chunk, the tokens between common cuts as ``a1,a2|b1;a3|b2``, and the number of such groups.
+
+    ``decimals`` has a row for each of the marks ``,|;`` and there each id followed by the mark."""
+    common = np.intersect1d(a.ends, b.ends)
+    written, keys = [], []
+    for side, tokens in enumerate((a, b)):
+        group = np.searchsorted(common, tokens.ends)
+        written.append(decimals[np.where(common[group] == tokens.ends, side + 1, 0), tokens.ids])
+        keys.append(2 * group + side)
+    parts = np.concatenate(written)[np.argsort(np.concatenate(keys), kind="stable")].tolist()
+    ends = np.cumsum(a.counts + b.counts).tolist()
+    n_groups = np.bincount(a.chunk[np.searchsorted(a.ends, common)], minlength=len(a.counts))
+    return ["".join(parts[since:until])[:-1] for since, until in zip([0, *ends], ends)], n_groups
 
 
 class Aligner:
@@ -71,7 +81,12 @@ class Aligner:
         self.bytes_a = {i: bytes(alphabet.get(c, 0) for c in token) for token, i in self.a.get_vocab(False).items()}
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace(MARK, " ").encode() for i in range(self.b.get_piece_size())]
-        self.is_byte = [self.b.is_byte(i) for i in range(len(self.bytes_b))]
+        self.is_byte = np.array([self.b.is_byte(i) for i in range(len(self.bytes_b))])
+        self.lengths_a = np.zeros(max(self.bytes_a) + 1, np.int64)
+        self.lengths_a[list(self.bytes_a)] = list(map(len, self.bytes_a.values()))
+        self.lengths_b = np.array(list(map(len, self.bytes_b)))
+        ids = range(max(len(self.lengths_a), len(self.lengths_b)))
+        self.decimals = np.array([[f"{i}{mark}" for i in ids] for mark in ",|;"], object)
         self.most_links = most_links
         self._clear()
 
@@ -82,21 +97,19 @@ class Aligner:
         self.links: list[np.ndarray] = []  # of all chunks in a row, as numbers of pairs
         self.pairs: dict[int, int] = {}
 
-    def _align(self, chunk: str, a: list[int], spans: list[tuple[int, int]], pieces) -> tuple[tuple, str | None, list]:
-        """Counts, groups and links of one chunk, given its tokens of the first kind and its pieces."""
-        written, b = chunk.encode(), [p.id for p in pieces]
-        tokens_a, tokens_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(tokens_a) != written or b"".join(tokens_b) != written:
-            return (0, 0, 0, 0), None, []
-        ends_a, ends_b = [end for _, end in spans], [p.end + 1 for p in pieces]  # behind the added space
-        if len(written) > len(chunk):
-            # Spans of the first tokenizer count characters, those of the second one bytes.
-            to_bytes = [0, *accumulate(len(c.encode()) for c in chunk)]
-            shared = [this[1] > after[0] for this, after in zip(spans, spans[1:])] + [False]
-            ends_a = cuts([to_bytes[end] for end in ends_a], tokens_a, [not s for s in shared])
-            ends_b = cuts(ends_b, tokens_b, [not self.is_byte[i] for i in b])
-        links, groups, n_groups = align(a, b, ends_a, ends_b)
-        return (len(a), len(b), n_groups, len(links)), groups, links
+    def _tokens(self, written: list[bytes], found: list, pieces: list) -> tuple[Tokens, Tokens]:
+        """The tokens of both kinds of chunks that they spell."""
+        text = np.frombuffer(b"".join(written), np.uint8)
+        starts = np.cumsum([0, *map(len, written)])[:-1]
+        # Spans of the first tokenizer count characters, those of the second one bytes behind the added space.
+        characters = np.append(np.flatnonzero(text & 0xC0 != 0x80), len(text))
+        counts = np.array([len(x.ids) for x in found])
+        spans = np.array([span for x in found for span in x.offsets]) + np.repeat(np.searchsorted(characters, starts), counts)[:, None]
+        whole = np.append(spans[:-1, 1] <= spans[1:, 0], True)
+        a = Tokens(np.array([i for x in found for i in x.ids]), counts, characters[spans[:, 1]], whole, self.lengths_a)
+        counts = np.array(list(map(len, pieces)))
+        ids, ends = np.array([piece for x in pieces for piece in x]).T
+        return a, Tokens(ids, counts, ends + 1 + np.repeat(starts, counts), ~self.is_byte[ids], self.lengths_b)
 
     def _learn(self, keys: list[str]) -> None:
         for at in range(0, len(keys), CHUNKS_AT_ONCE):
@@ -104,14 +117,27 @@ class Aligner:
 
     def _learn_some(self, keys: list[str]) -> None:
         chunks = [as_written(k) for k in keys]
+        written = [c.encode() for c in chunks]
         found = self.a.encode_batch(chunks, add_special_tokens=False)
-        pieces = self.b.encode([c[1:] for c in chunks], return_type="proto", num_threads=1)
-        counts, groups, links = zip(*(self._align(c, x.ids, x.offsets, y.pieces) for c, x, y in zip(chunks, found, pieces)))
+        pieces = [[(p.id, p.end) for p in x.pieces]
+                  for x in self.b.encode([c[1:] for c in chunks], return_type="proto", num_threads=1)]
+        spelt = [i for i, (w, x, y) in enumerate(zip(written, found, pieces))
+                 if b"".join([self.bytes_a[t] for t in x.ids]) == w == b"".join([self.bytes_b[t] for t, _ in y])]
+        counts = np.zeros((len(keys), 4), np.int64)
+        groups: list[str | None] = [None] * len(keys)
+        if spelt:
+            a, b = self._tokens(*([rows[i] for i in spelt] for rows in (written, found, pieces)))
+            links, chunk = linked(a, b)
+            texts, n_groups = grouped(a, b, self.decimals)
+            counts[spelt] = np.column_stack([a.counts, b.counts, n_groups, np.bincount(chunk, minlength=len(spelt))])
+            for i, text in zip(spelt, texts):
+                groups[i] = text
+            pairs, which = np.unique(links, return_inverse=True)
+            numbers = np.array([self.pairs.setdefault(pair, len(self.pairs)) for pair in pairs.tolist()], np.int32)
+            self.links.append(numbers[which])
         self.slots.update(zip(keys, range(len(self.slots), len(self.slots) + len(keys))))
         self.groups += groups
-        self.counts.append(np.array(counts, np.int64))
-        new = [self.pairs.setdefault(pair, len(self.pairs)) for some in links for pair in some]
-        self.links.append(np.array(new, np.int32))
+        self.counts.append(counts)
 
     def _find(self, keys: list[str]) -> np.ndarray:
         return np.fromiter(map(self.slots.get, keys, repeat(-1)), np.int64, len(keys))
@@ -128,7 +154,7 @@ class Aligner:
             new = [keys[i] for i in unknown]
             self._learn(list(dict.fromkeys(new)))
             slots[unknown] = self._find(new)
-            self.counts, self.links = [np.concatenate(self.counts)], [np.concatenate(self.links)]
+            self.counts, self.links = [np.concatenate(self.counts)], [np.concatenate([np.zeros(0, np.int32), *self.links])]
         borders = np.concatenate([[0], np.cumsum([len(chunks) for chunks in cut], dtype=np.int64)])
 
         groups, spelt = [], np.ones(len(cut), bool)
