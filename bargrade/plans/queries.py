@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from bargrade.functions.columns import nan_to_null
 from bargrade.operators import (
-    assets, calendar, fill, fundamentals, outliers, profile, reconcile, research, returns, score, stale, ticks, vendors)
+    assets, calendar, feed_faults, fill, fundamentals, outliers, profile, reconcile, research, returns, score, stale,
+    ticks, vendors)
 from bargrade.operators import validate as checks
 from bargrade.plans import comparisons, history, instruments, jobs
 from bargrade.plans.daily import DEFAULT_RUN_TS, DailyRun
@@ -348,6 +349,20 @@ def split_evidence(spark, root):
     return vendors.split_evidence(_feeds(t), t.split_events)
 
 
+def series_ends(spark, root, as_of: dt.date = AS_OF):
+    """When each instrument's bars stop and why, to tell lost feeds from delisted instruments."""
+    t = Tables(spark, root)
+    own, *others = _feeds(t).values()
+    return feed_faults.series_ends(own, others, t.instruments, t.coupon_terms, as_of)
+
+
+def unrecorded_splits(spark, root):
+    """Price jumps that look like a split without a usable split event."""
+    t = Tables(spark, root)
+    feeds = _feeds(t)
+    return feed_faults.unrecorded_splits(feeds.pop("daily_bars"), feeds, t.split_events)
+
+
 def cross_vendor_scorecard(spark, root):
     """Scores of the three vendors' bars, named ``a``, ``b`` and ``c`` in order of trust."""
     t = Tables(spark, root)
