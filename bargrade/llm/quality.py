@@ -116,9 +116,12 @@ def text_statistics(text: Column) -> Column:
 def fit(documents: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Trees:
     """Learn ``quality`` (0 or 1) from the texts of about ``most_rows`` labelled documents.
 
-    ``labels`` has ``doc_id`` and ``quality``. The sample is small enough to broadcast, so no text is shuffled.
+    ``labels`` has ``doc_id`` and ``quality``. Repeated labels count once, and documents with both labels teach
+    nothing. The sample is small enough to broadcast, so no text is shuffled.
     """
-    sample = about(labels.where("quality IN (0, 1) AND doc_id IS NOT NULL"), F.col("doc_id"), most_rows)
+    agreed = (labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id")
+              .agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most"))
+    sample = about(agreed, F.col("doc_id"), most_rows)
     rows = (documents.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "quality")), "doc_id")
             .select("doc_id", text_statistics(F.col("text")).alias("x"), F.col("quality").cast("double")).toArrow())
     order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")

@@ -83,6 +83,49 @@ def test_quality_of_held_out_texts(spark, documents):
     assert all((r.s >= 0.7) == (r.doc_id < 120) for r in scores if r.doc_id % 4 == 0)
 
 
+def plain_boosting(x, y, trees, depth, bins, rate, ridge):
+    """Scores of the rows of ``x`` by trees that try every border on every row."""
+    edges = np.quantile(x, np.linspace(0, 1, bins + 1)[1:-1], axis=0)
+    share = (y.sum() + 0.5) / (len(y) + 1)
+    total = np.full(len(y), math.log(share / (1 - share)))
+
+    def grow(rows, left, slope, curve, added):
+        def worth(part):
+            return slope[part].sum() ** 2 / (curve[part].sum() + ridge)
+
+        splits = [(rows[x[rows, f] <= e], rows[x[rows, f] > e]) for f in range(x.shape[1]) for e in edges[:, f]] if left else []
+        gains = [worth(a) + worth(b) - worth(rows) for a, b in splits]
+        if gains and max(gains) > 1e-9:
+            for part in splits[int(np.argmax(gains))]:
+                grow(part, left - 1, slope, curve, added)
+        else:
+            added[rows] = rate * slope[rows].sum() / (curve[rows].sum() + ridge)
+
+    for _ in range(trees):
+        p = 1 / (1 + np.exp(-total))
+        added = np.zeros(len(y))
+        grow(np.arange(len(y)), depth, y - p, p * (1 - p), added)
+        total += added
+    return 1 / (1 + np.exp(-total))
+
+
+def test_histogram_trees_equal_plain_ones():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(300, 4))
+    x[:, 3] = rng.integers(0, 3, 300)  # few distinct values, so many borders are equal
+    y = (x[:, 0] * x[:, 1] + x[:, 3] + rng.normal(size=300) > 1).astype(float)
+    settings = {"trees": 6, "depth": 3, "bins": 8, "rate": 0.3, "ridge": 1.0}
+    model = quality.grow(x, y, **settings)
+    assert np.allclose(model.score(x), plain_boosting(x, y, **settings))
+
+
+def test_documents_with_conflicting_labels_teach_nothing(spark, documents):
+    docs = documents(["a b c", "D! E!", "f g h"])
+    rows = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None)]
+    model = quality.fit(docs, spark.createDataFrame(rows, "doc_id bigint, quality int"))
+    assert np.allclose(model.score(np.zeros((1, quality.N_STATISTICS))), 1.5 / 2)
+
+
 def test_quality_without_labels_or_with_one(spark, documents):
     docs = documents(["", None, "x", "word " * 30_000])
     for rows, expected in (([], 0.5), ([(0, 1), (2, 1)], 2.5 / 3)):
