@@ -1,18 +1,18 @@
 """Column-expression helpers shared by the operators.
 
-All helpers return JVM-side Catalyst expressions, so they stay inside whole-stage
+All but the rolling robust score are built-in expressions, so they stay inside whole-stage
 code generation wherever the surrounding operator supports it.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-INF = float("inf")
+from bargrade.functions.robust import MAD_SCALE, latest_robust_scores
 
-# The MAD of a normal sample times this constant estimates its standard deviation.
-MAD_SCALE = 1.4826
+INF = float("inf")
 
 
 def col_(c: str | Column) -> Column:
@@ -91,28 +91,16 @@ def with_rolling_robust_score(df: DataFrame, value: str, frame: WindowSpec, min_
     the result is NaN.
 
     Spark has no rolling median, so the frame's values are gathered with
-    ``collect_list`` (at most the frame's length, NULLs dropped) and sorted. The
-    deviations ``|v - median|`` are taken against *this* frame's median, sorted, and
-    read the same way.
-
-    Filters on the score (``is_outlier``) are pushed down by inlining these
-    projections, so every intermediate is written to be referenced once: the median is
-    subtracted through ``zip_with`` against ``array_repeat(median, n)``, evaluated once
-    per row rather than once per element, and the zero-MAD rule is folded into
-    ``try_divide``. Kept as columns, a row costs two sorts of at most ``frame`` values;
-    fully inlined, still only a handful.
+    ``collect_list`` (at most the frame's length, NULLs dropped) and scored in Arrow
+    batches, thousands of frames at a time.
     """
+    def score(frames: pa.Array) -> pa.Array:
+        return pa.array(latest_robust_scores(frames, min_count))
+
+    # A filter on the score must not be pushed below it, as it would be computed twice.
+    score = F.arrow_udf(score, "double").asNondeterministic()
     df = df.select("*", F.collect_list(value).over(frame).alias("_win"))
-    n = F.size("_win")
-    df = df.withColumn("_srt", F.sort_array("_win"))
-    df = df.withColumn("_med", sorted_median(F.col("_srt"), n))
-    dev = F.sort_array(F.zip_with("_srt", F.array_repeat("_med", n), lambda v, m: F.abs(v - m)))
-    df = df.withColumn("_mad", sorted_median(dev, n))
-    x = F.try_element_at(F.col("_win"), F.lit(-1))
-    # A MAD of 0 makes try_divide NULL; NaN (from infinite values) stays NaN: both give 0.
-    z = F.try_divide(x - F.col("_med"), F.lit(MAD_SCALE) * F.col("_mad"))
-    score = F.when(n >= min_count, F.coalesce(F.nanvl(z, F.lit(0.0)), F.lit(0.0))).otherwise(F.lit(0.0))
-    return df.withColumn(out, score).drop("_win", "_srt", "_med", "_mad")
+    return df.withColumn(out, score("_win")).drop("_win")
 
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
