@@ -38,6 +38,7 @@ from bargrade.schemas import QUOTE_TICKS
 LATENESS = dt.timedelta(minutes=5)
 WINDOW, MIN_PERIODS, THRESHOLD = 63, 20, 3.5
 MINUTE = 60_000_000  # microseconds
+ROWS_PER_SORT = 1 << 18  # ticks that a task puts in order of arrival
 
 TICK = "seq long, ticker string, event_time timestamp"
 ROUTED = f"{TICK}, valid boolean, modified_z double, route string, reason string"
@@ -69,21 +70,23 @@ def validation_flags(df: DataFrame) -> DataFrame:
         "valid", ~(F.col("crossed") | F.col("missing_quote") | F.col("bad_last") | F.col("bad_size")))
 
 
-def with_prior_max(df: DataFrame, seed: F.Column, block: int | None = None) -> DataFrame:
-    """Add ``prior_max``: the greatest event time of all rows with a smaller seq (and the
-    ``seed`` carried from earlier batches).
+def distinct_with_prior_max(df: DataFrame, seed: F.Column, block: int) -> DataFrame:
+    """One row for each seq, with ``prior_max``: the greatest event time of all rows with a
+    smaller seq (and the ``seed`` carried from earlier batches).
 
     A running maximum within fixed seq blocks, plus the maxima of earlier blocks from a
-    table with one row per block, so no single task sees the whole batch.
+    table with one row per block, so no single task sees the whole batch. Repeats lie
+    beside each other there, so they need no pass of their own.
     """
     b = with_block(df, block)
-    w = Window.partitionBy("_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_in", F.max("event_time").over(w))
-    blocks = b.groupBy("_blk").agg(F.max("event_time").alias("_bmax"))
+    w = Window.partitionBy("_blk").orderBy("seq")
+    b = b.withColumns({"_in": F.max("event_time").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                       "_repeat": F.lag("seq").over(w).eqNullSafe(F.col("seq"))}).where(~F.col("_repeat"))
+    blocks = with_block(df, block).groupBy("_blk").agg(F.max("event_time").alias("_bmax"))
     blocks = blocks.withColumn("_before", F.max("_bmax").over(
         Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)))
     b = b.join(blocks.select("_blk", "_before"), "_blk")
-    return b.withColumn("prior_max", F.greatest("_in", "_before", seed)).drop("_blk", "_in", "_before")
+    return b.withColumn("prior_max", F.greatest("_in", "_before", seed)).drop("_blk", "_in", "_before", "_repeat")
 
 
 def in_series_blocks(ticks: DataFrame, rows_per_block: int, carried: int) -> DataFrame:
@@ -168,19 +171,18 @@ class TickStreamJob:
 
     def _process(self, arrived: DataFrame, batch: int, closing: bool) -> None:
         version, prior = (2 * batch + 1, batch) if closing else (2 * batch, batch - 1)
-        fresh = arrived.dropDuplicates(["seq"])
-        lo, hi = arrived.agg(F.min("seq"), F.max("seq")).first()
+        fresh = arrived
+        lo, hi, n, newest = arrived.agg(F.min("seq"), F.max("seq"), F.count("*"), F.max(F.unix_micros("event_time"))).first()
         if prior >= 0 and lo is not None:
             seen = self._read("validated").where((F.col("version") < version) & F.col("seq").between(lo, hi))
             fresh = fresh.join(seen.select("seq"), "seq", "left_anti")
-        fresh = self._stored(fresh, "_scratch/fresh")
 
         before = None if prior < 0 else self.spark.read.parquet(self.path(self._state("latest", prior))).first()[0]
-        newest = fresh.agg(F.max(F.unix_micros("event_time"))).first()[0]
         latest = max((t for t in (before, newest) if t is not None), default=None)
         horizon = None if closing or latest is None else latest - self.lateness
 
-        ticks = with_prior_max(fresh, F.timestamp_micros(F.lit(before).cast("long")))
+        width = (hi - lo + 1) * min(self.rows_per_block, ROWS_PER_SORT) // n + 1 if n else 1
+        ticks = distinct_with_prior_max(fresh, F.timestamp_micros(F.lit(before).cast("long")), width)
         late = false_if_null(F.unix_micros("event_time") < F.unix_micros("prior_max") - self.lateness)
         ticks = validation_flags(ticks.withColumn("late", late))
         ticks = ticks.withColumn("usable", ~F.col("late") & ~F.col("missing_quote") & ~F.col("crossed"))
