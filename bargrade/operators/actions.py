@@ -27,6 +27,7 @@ from bargrade.schemas import BAR_COLS, PRICE_COLS
 from bargrade.sources.bars import ticker_key
 
 BAR, SPLIT, DIVIDEND = 0, 1, 2
+BARS_PER_TASK = 1 << 15
 
 
 def distinct_events(splits: DataFrame | None, dividends: DataFrame | None) -> DataFrame:
@@ -50,9 +51,14 @@ def distinct_events(splits: DataFrame | None, dividends: DataFrame | None) -> Da
 
 class Adjustment:
     """Bars and events of each ticker walked once; exposes the adjusted bars, the
-    dividend anchors and the events that cannot be applied."""
+    dividend anchors and the events that cannot be applied.
 
-    def __init__(self, bars: DataFrame, splits: DataFrame | None, dividends: DataFrame | None):
+    ``n_bars``, about how many bars there are, sets the number of tasks. Every later window sorts
+    what one task holds, so a task's memory stays the same however many tickers there are.
+    """
+
+    def __init__(self, bars: DataFrame, splits: DataFrame | None, dividends: DataFrame | None,
+                 n_bars: int | None = None):
         self.with_dividends = dividends is not None
         bar_rows = bars.select(
             "ticker", "date", F.lit(BAR).alias("k"), *BAR_COLS,
@@ -63,6 +69,8 @@ class Adjustment:
                 "ticker", "date", "k", *[F.lit(None).cast("double").alias(c) for c in BAR_COLS],
                 "value", "n_copies")
             rows = bar_rows.unionByName(ev)
+        if n_bars is not None:
+            rows = rows.repartition(n_bars // BARS_PER_TASK + 1, "ticker")
         self.frame = self._walk(rows)
 
     def _walk(self, rows: DataFrame) -> DataFrame:

@@ -38,17 +38,20 @@ class DailyRun:
 
     ``bars`` may be given instead of ``raw`` when the normalised bars already exist
     (for example a look-back period of them), and ``adjusted`` when they were adjusted in
-    another way than for splits and dividends. Every property is a lazy DataFrame.
+    another way than for splits and dividends. ``n_bars``, about how many bars are given, sets the
+    number of tasks; raw bars are counted. Every property is a lazy DataFrame.
     """
 
     def __init__(self, raw: DataFrame | None = None, splits: DataFrame | None = None,
                  dividends: DataFrame | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                 bars: DataFrame | None = None, windows=(20, 60), adjusted: DataFrame | None = None):
+                 bars: DataFrame | None = None, windows=(20, 60), adjusted: DataFrame | None = None,
+                 n_bars: int | None = None):
         if raw is None and bars is None:
             raise ValueError("give raw bars or normalised bars")
         self._raw = raw
         self._bars = bars
         self._adjusted = adjusted
+        self.n_bars = n_bars
         self.splits = splits
         self.dividends = dividends
         self.run_ts = run_ts
@@ -60,7 +63,8 @@ class DailyRun:
 
     @cached_property
     def adjustment(self) -> Adjustment:
-        return Adjustment(self.bars, self.splits, self.dividends)
+        n_bars = self._raw.count() if self.n_bars is None and self._bars is None else self.n_bars
+        return Adjustment(self.bars, self.splits, self.dividends, n_bars)
 
     @cached_property
     def adjusted(self) -> DataFrame:

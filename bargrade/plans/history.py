@@ -63,7 +63,8 @@ def score_runs(raw: DataFrame, splits: DataFrame, dividends: DataFrame, months:
     spans = eras(splits, dividends)
     run = DailyRun(bars=_in_eras(normalize_bars(raw), "ticker", "date", spans, runs),
                    splits=_in_eras(splits, "ticker", "ex_date", spans, runs),
-                   dividends=_in_eras(dividends, "ticker", "ex_date", spans, runs))
+                   dividends=_in_eras(dividends, "ticker", "ex_date", spans, runs),
+                   n_bars=2 * raw.count())  # eras repeat the bars of some tickers
     series = fill.fill_columns(align_weekdays(run.adjusted, reached=True))
     series = outliers.add_rolling_outliers(returns.add_returns(series))
 

@@ -1,5 +1,9 @@
 """Tasks keep their size as tables grow, and costly steps run once."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from bargrade.operators import actions
 from bargrade.plans import queries
 
 
@@ -9,5 +13,13 @@ def _plan(df, capsys):
     return capsys.readouterr().out
 
 
+@pytest.mark.parametrize("most", [2_000, 500])
+def test_more_bars_make_more_tasks(spark, sf001, monkeypatch, most):
+    monkeypatch.setattr(actions, "BARS_PER_TASK", most, raising=False)
+    run = queries._run(spark, sf001)
+    expected = queries.Tables(spark, sf001).daily_bars.count() // most + 1
+    assert run.enriched.select(F.spark_partition_id().alias("p")).agg(F.max("p")).first()[0] >= expected // 2
+
+
 def test_rolling_scores_are_computed_in_batches_and_once(spark, sf001, capsys):
     assert _plan(queries.outlier_rows(spark, sf001), capsys).count("ArrowEvalPython") == 1
