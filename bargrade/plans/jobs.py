@@ -183,6 +183,7 @@ def scorecard_by_period(raw: DataFrame, splits: DataFrame, dividends: DataFrame,
     tags = F.array_compact(F.array(*[F.when(period_filter(p, as_of), F.lit(p)) for p in periods]))
     pbars = bars.withColumn("_p", F.explode(tags))
     pbars = keyed(pbars, F.col("_p")).drop("_p")
-    run = DailyRun(bars=pbars, splits=for_each(splits, periods), dividends=for_each(dividends, periods))
+    run = DailyRun(bars=pbars, splits=for_each(splits, periods), dividends=for_each(dividends, periods),
+                   n_bars=raw.count() * len(periods))
     sc = split_key(run.scorecard, "period")
     return sc.select("ticker", "period", "n_rows", "overall", "grade", "status")
