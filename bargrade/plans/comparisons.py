@@ -70,7 +70,7 @@ def restatement_impact(raw: DataFrame, splits: DataFrame, dividends: DataFrame)
     both = versions.select("ticker", "date", F.inline(F.array(*[
         F.struct(F.lit(v).alias("version"), *[F.col(f"{v}.{c}").alias(c) for c in BAR_COLS]) for v in names])))
     run = DailyRun(bars=keyed(both, F.col("version")).drop("version"), splits=for_each(splits, names),
-                   dividends=for_each(dividends, names))
+                   dividends=for_each(dividends, names), n_bars=raw.count() * len(names))
     values = F.struct(*BAR_COLS, "is_outlier")
     days = split_key(run.clean_bars, "version").groupBy("ticker", "date").agg(
         *[F.max(F.when(F.col("version") == v, values)).alias(v) for v in names])

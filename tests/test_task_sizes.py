@@ -21,7 +21,7 @@ def test_more_bars_make_more_tasks(spark, sf001, monkeypatch, most):
     assert run.enriched.select(F.spark_partition_id().alias("p")).agg(F.max("p")).first()[0] >= expected // 2
 
 
-@pytest.mark.parametrize("name", ["scorecard_by_period"])
+@pytest.mark.parametrize("name", ["scorecard_by_period", "restatement_impact"])
 def test_copies_of_the_bars_make_more_tasks(spark, sf001, monkeypatch, capsys, name):
     monkeypatch.setattr(actions, "BARS_PER_TASK", 100, raising=False)
     n = queries.Tables(spark, sf001).daily_bars.count() * {"scorecard_by_period": 9, "restatement_impact": 2}[name]
