@@ -19,6 +19,8 @@ from bargrade.operators.score import grade
 
 # Target ticks per block: about the most ticks one window partition should hold.
 ROWS_PER_BLOCK = 1 << 20
+# Ticks of all tickers in a block whose pieces are only numbered.
+ROWS_PER_PIECE = 1 << 22
 
 REGULAR = ("14:30", "21:00")
 SESSIONS = (("pre", "09:00", "14:30"), ("regular", "14:30", "21:00"), ("post", "21:00", "01:00"))
@@ -67,14 +69,15 @@ def tick_positions(ticks: DataFrame, block: int | None = None) -> DataFrame:
     Rank within the ``(ticker, block)`` piece plus the tick count of the ticker's
     earlier blocks.
     """
-    # Sized from the raw rows: a plain scan, no de-duplicating shuffle; repeats barely move it.
-    t = with_block(distinct_ticks(ticks), block_width(ticks) if block is None else block)
-    t = t.withColumn("_local", F.row_number().over(_in_block()))
-    sizes = t.groupBy("ticker", "_blk").agg(F.count("*").alias("_n"))
+    # Repeats lie beside each other in a piece, so they are dropped there and need no shuffle of their own.
+    t = with_block(ticks, block_width(ticks, ROWS_PER_PIECE) if block is None else block)
+    sizes = t.select("ticker", "_blk", "seq").distinct().groupBy("ticker", "_blk").agg(F.count("*").alias("_n"))
+    t = t.select("*", F.dense_rank().over(_in_block()).alias("_local"),
+                 F.lag("seq").over(_in_block()).eqNullSafe(F.col("seq")).alias("_repeat")).where(~F.col("_repeat"))
     before = _across_blocks().rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("ticker", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     out = t.join(offsets, ["ticker", "_blk"])
-    return out.withColumn("pos", (F.col("_off") + F.col("_local")).cast("long")).drop("_blk", "_local", "_off")
+    return out.withColumn("pos", (F.col("_off") + F.col("_local")).cast("long")).drop("_blk", "_local", "_off", "_repeat")
 
 
 def tick_load(ticks: DataFrame, block: int | None = None) -> DataFrame:

@@ -30,3 +30,7 @@ def test_copies_of_the_bars_make_more_tasks(spark, sf001, monkeypatch, capsys, n
 
 def test_rolling_scores_are_computed_in_batches_and_once(spark, sf001, capsys):
     assert _plan(queries.outlier_rows(spark, sf001), capsys).count("ArrowEvalPython") == 1
+
+
+def test_repeated_ticks_are_dropped_without_sorting_them_twice(spark, sf001, capsys):
+    assert "SortAggregate" not in _plan(queries.tick_load(spark, sf001), capsys)
