@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bargrade.functions.columns import INF, finite_or_null, is_finite, safe_ratio
+from bargrade.functions.columns import INF, finite_or_null, safe_ratio
+from bargrade.functions.robust import deviations_of_full
 
 TRADING_DAYS = 252
 
@@ -56,7 +59,15 @@ def add_realized_vol(df: DataFrame, windows=(20, 60), value: str = "log_return")
     cols = {}
     for n in windows:
         w = by_date().rowsBetween(-(n - 1), 0)
-        full = F.count_if(is_finite(value)).over(w) == n
-        sd = F.stddev_samp(finite_or_null(value)).over(w)
-        cols[vol_col(n)] = F.when(full, sd * F.lit(math.sqrt(TRADING_DAYS)))
-    return df.withColumns(cols)
+        cols[f"_last_{n}"] = F.collect_list(finite_or_null(value)).over(w)
+    df = df.withColumns(cols)
+    return df.withColumns({vol_col(n): _deviation(n)(f"_last_{n}") * F.lit(math.sqrt(TRADING_DAYS))
+                           for n in windows}).drop(*cols)
+
+
+def _deviation(n: int) -> Callable[[str], F.Column]:
+    """The sample deviation of a list of ``n`` numbers; NULL for shorter lists."""
+    def deviation(lists: pa.Array) -> pa.Array:
+        return deviations_of_full(lists, n)
+
+    return F.arrow_udf(deviation, "double")

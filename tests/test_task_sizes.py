@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from bargrade.operators import actions
+from bargrade.operators import actions, returns
 from bargrade.plans import queries
 
 
@@ -34,3 +34,11 @@ def test_rolling_scores_are_computed_in_batches_and_once(spark, sf001, capsys):
 
 def test_repeated_ticks_are_dropped_without_sorting_them_twice(spark, sf001, capsys):
     assert "SortAggregate" not in _plan(queries.tick_load(spark, sf001), capsys)
+
+
+def test_volatility_needs_a_full_window_of_finite_returns(spark):
+    values = [0.1, 0.2, 0.4, None, 0.1, 0.3, float("inf"), 0.2]
+    rows = spark.createDataFrame([("AAA", i, v) for i, v in enumerate(values)], "ticker string, date int, log_return double")
+    found = [r[3] for r in returns.add_realized_vol(rows, (2,)).orderBy("date").collect()]
+    expected = [None, 0.1, 0.2, None, None, 0.2, None, None]
+    assert found == [None if d is None else pytest.approx(d / 2 ** 0.5 * 252 ** 0.5) for d in expected]
