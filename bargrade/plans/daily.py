@@ -61,6 +61,14 @@ class DailyRun:
     def bars(self) -> DataFrame:
         return self._bars if self._bars is not None else normalize_bars(self._raw)
 
+    def with_stored_bars(self, path: str) -> DailyRun:
+        """The same run over its normalised bars written to ``path``, for jobs that read them several times."""
+        spark = self.bars.sparkSession
+        self.bars.write.mode("overwrite").parquet(path)
+        bars = spark.read.parquet(path)
+        return DailyRun(splits=self.splits, dividends=self.dividends, run_ts=self.run_ts, bars=bars,
+                        windows=self.windows, adjusted=self._adjusted, n_bars=bars.count())
+
     @cached_property
     def adjustment(self) -> Adjustment:
         n_bars = self._raw.count() if self.n_bars is None and self._bars is None else self.n_bars

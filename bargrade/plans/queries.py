@@ -253,7 +253,7 @@ def _stored_series(run: DailyRun, query: str) -> DataFrame:
 
 def quality_documents(spark, root):
     """One nested document per ticker: failed checks, gaps, filled days, outlier dates and scores."""
-    run = _run(spark, root)
+    run = _run(spark, root).with_stored_bars(f"{run_folder(spark, 'quality_documents')}/bars")
     return jobs.report_documents(run, _stored_series(run, "quality_documents"))
 
 

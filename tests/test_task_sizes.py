@@ -36,6 +36,10 @@ def test_repeated_ticks_are_dropped_without_sorting_them_twice(spark, sf001, cap
     assert "SortAggregate" not in _plan(queries.tick_load(spark, sf001), capsys)
 
 
+def test_quality_documents_read_the_raw_bars_once(spark, sf001, capsys):
+    assert "daily_bars.parquet" not in _plan(queries.quality_documents(spark, sf001), capsys)
+
+
 def test_volatility_needs_a_full_window_of_finite_returns(spark):
     values = [0.1, 0.2, 0.4, None, 0.1, 0.3, float("inf"), 0.2]
     rows = spark.createDataFrame([("AAA", i, v) for i, v in enumerate(values)], "ticker string, date int, log_return double")
