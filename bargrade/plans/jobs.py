@@ -92,6 +92,7 @@ def daily_quality_job(spark: SparkSession, raw: DataFrame, splits: DataFrame | N
                       run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The nightly batch: normalise, validate, adjust, align, fill, derive, score.
 
+    The normalised bars are written once to ``out_dir/_bars``, as checks, gaps and event errors read them too.
     The enriched series (clean values beside the pre-fill values) is written once to
     ``out_dir/_series`` and every output is derived from that table, so the windows run
     once and the lineage of each output is cut at a written table. Outputs, each
@@ -100,8 +101,8 @@ def daily_quality_job(spark: SparkSession, raw: DataFrame, splits: DataFrame | N
     ``scorecard``. Returns the scorecard read back.
     """
     out_dir = out_dir.rstrip("/")
-    run = DailyRun(raw, splits, dividends, run_ts=run_ts)
-    (run.enriched.withColumn("run_ts", F.lit(run_ts)).repartition("ticker")
+    run = DailyRun(raw, splits, dividends, run_ts=run_ts).with_stored_bars(f"{out_dir}/_bars")
+    (run.enriched.withColumn("run_ts", F.lit(run_ts))
      .write.mode("overwrite").parquet(f"{out_dir}/_series"))
     series = spark.read.parquet(f"{out_dir}/_series")
     clean = series.select(*CLEAN_COLUMNS)
