@@ -410,22 +410,24 @@ def backtest_panel(spark, root):
 
 # Other sources and asset classes -----------------------------------------------------
 
-def _decisions(spark, root, query: str) -> tuple[DataFrame, DataFrame]:
-    """Both vendors' bars joined once: every decision, and the bars that follow from them, as stored tables."""
-    folder = run_folder(spark, query)
+def _decisions(spark, root) -> DataFrame:
     vendor = reconcile.vendor_bars_as_source(Tables(spark, root).vendor_bars)
-    reconcile.decisions(_bars(spark, root), vendor).write.parquet(f"{folder}/decisions")
-    decided = spark.read.parquet(f"{folder}/decisions")
-    reconcile.reconciled_bars(decided).write.parquet(f"{folder}/bars")
-    return decided, spark.read.parquet(f"{folder}/bars")
+    return reconcile.decisions(_bars(spark, root), vendor)
 
 
 def vendor_reconcile(spark, root):
-    return reconcile.decision_log(_decisions(spark, root, "vendor_reconcile")[0])
+    """Both vendors' bars joined once: every decision, and the bars that follow from them, as stored tables."""
+    folder = run_folder(spark, "vendor_reconcile")
+    _decisions(spark, root).write.parquet(f"{folder}/decisions")
+    decided = spark.read.parquet(f"{folder}/decisions")
+    reconcile.reconciled_bars(decided).write.parquet(f"{folder}/bars")
+    return reconcile.decision_log(decided)
 
 
 def reconciled_bars(spark, root):
-    return _decisions(spark, root, "reconciled_bars")[1]
+    folder = run_folder(spark, "reconciled_bars")
+    reconcile.reconciled_bars(_decisions(spark, root)).write.parquet(f"{folder}/bars")
+    return spark.read.parquet(f"{folder}/bars")
 
 
 def point_in_time(spark, root):
