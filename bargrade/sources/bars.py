@@ -17,6 +17,7 @@ from bargrade.schemas import BAR_COLS
 
 PERIOD_MONTHS = {"1mo": 1, "3mo": 3, "6mo": 6, "1y": 12, "2y": 24, "5y": 60, "10y": 120}
 PERIODS = ("1mo", "3mo", "6mo", "1y", "2y", "5y", "10y", "ytd", "max")
+ROWS_PER_TASK = 1 << 16
 
 
 def ticker_key(c: str | Column) -> Column:
@@ -46,14 +47,19 @@ def version_order(first: Column | None = None) -> Column:
     return F.struct(F.col("received_at") if first is None else first, n_present, *[F.coalesce(F.col(c), low) for c in BAR_COLS])
 
 
-def latest_per_key(rows: DataFrame, keep_received_at: bool = False) -> DataFrame:
-    """Keep the latest-received version of each ``(ticker, date)``.
+def by_ticker_day(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows``, about ``n_rows`` of them, ready to be grouped by ticker and date in tasks of bounded size.
 
-    One aggregate with map-side combining, so a key delivered millions of times is
-    collapsed before the shuffle rather than gathered into one task.
+    Grouping sorts what one task holds, both where rows are read and where they arrive. More rows than one task
+    should sort are therefore dealt out before they are grouped, over as many tasks as their number asks for.
     """
+    return rows if n_rows <= ROWS_PER_TASK else rows.repartition(n_rows // ROWS_PER_TASK + 1, "ticker", "date")
+
+
+def latest_per_key(rows: DataFrame, keep_received_at: bool = False) -> DataFrame:
+    """Keep the latest-received version of each ``(ticker, date)``. The rows are counted first."""
     latest = F.max_by(F.struct(*BAR_COLS, "received_at"), version_order()).alias("b")
-    out = rows.groupBy("ticker", "date").agg(latest)
+    out = by_ticker_day(rows, rows.count()).groupBy("ticker", "date").agg(latest)
     cols = [*BAR_COLS, "received_at"] if keep_received_at else list(BAR_COLS)
     return out.select("ticker", "date", *[F.col(f"b.{c}").alias(c) for c in cols])
 

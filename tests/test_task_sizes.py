@@ -1,10 +1,14 @@
 """Tasks keep their size as tables grow, and costly steps run once."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from bargrade.operators import actions, returns
 from bargrade.plans import queries
+from bargrade.sources import bars
+from compare import assert_same_frames
 
 
 def _plan(df, capsys):
@@ -28,6 +32,19 @@ def test_copies_of_the_bars_make_more_tasks(spark, sf001, monkeypatch, capsys, n
     assert f", {n // 100 + 1})" in _plan(getattr(queries, name)(spark, sf001), capsys)
 
 
+@pytest.mark.parametrize("name, groupings", [("scorecard_by_period", 1)])
+def test_rows_are_dealt_out_before_they_are_grouped_by_ticker_and_day(spark, sf001, monkeypatch, capsys, name, groupings):
+    expected = getattr(queries, name)(spark, sf001)
+    monkeypatch.setattr(bars, "ROWS_PER_TASK", 500, raising=False)
+    found = getattr(queries, name)(spark, sf001)
+    plan = _plan(found, capsys)
+    n = queries.Tables(spark, sf001).daily_bars.count()
+    days = re.findall(r"hashpartitioning\(ticker#\d+, date#\d+, (\d+)\), (\w+)", plan)
+    assert len(days) >= groupings and {kind for _, kind in days} == {"REPARTITION_BY_NUM"}
+    assert {int(tasks) for tasks, _ in days} <= {k * n // 500 + 1 for k in (1, 2)}
+    assert_same_frames(found, expected)
+
+
 def test_rolling_scores_are_computed_in_batches_and_once(spark, sf001, capsys):
     assert _plan(queries.outlier_rows(spark, sf001), capsys).count("ArrowEvalPython") == 1
 
