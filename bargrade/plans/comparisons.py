@@ -13,7 +13,7 @@ from bargrade.operators.vendors import stacked
 from bargrade.plans.daily import DailyRun
 from bargrade.plans.jobs import for_each, keyed, split_key
 from bargrade.schemas import BAR_COLS
-from bargrade.sources.bars import standardize_rows, version_order
+from bargrade.sources.bars import by_ticker_day, standardize_rows, version_order
 
 TOLERANCE = 1e-9
 TIE = 1e-12
@@ -61,7 +61,8 @@ def restatement_impact(raw: DataFrame, splits: DataFrame, dividends: DataFrame)
     One restated bar can change other days through filling, dividend factors and the rolling window.
     ``restated`` tells whether the day's own bar was delivered at more than one time.
     """
-    rows = standardize_rows(raw)
+    n_rows = raw.count()
+    rows = by_ticker_day(standardize_rows(raw), n_rows)
     bar = F.struct(*BAR_COLS)
     versions = rows.groupBy("ticker", "date").agg(
         F.max_by(bar, version_order(-F.unix_micros("received_at"))).alias("original"),
@@ -70,9 +71,9 @@ def restatement_impact(raw: DataFrame, splits: DataFrame, dividends: DataFrame)
     both = versions.select("ticker", "date", F.inline(F.array(*[
         F.struct(F.lit(v).alias("version"), *[F.col(f"{v}.{c}").alias(c) for c in BAR_COLS]) for v in names])))
     run = DailyRun(bars=keyed(both, F.col("version")).drop("version"), splits=for_each(splits, names),
-                   dividends=for_each(dividends, names), n_bars=raw.count() * len(names))
+                   dividends=for_each(dividends, names), n_bars=n_rows * len(names))
     values = F.struct(*BAR_COLS, "is_outlier")
-    days = split_key(run.clean_bars, "version").groupBy("ticker", "date").agg(
+    days = by_ticker_day(split_key(run.clean_bars, "version"), n_rows * len(names)).groupBy("ticker", "date").agg(
         *[F.max(F.when(F.col("version") == v, values)).alias(v) for v in names])
     restated = rows.groupBy("ticker", "date").agg((F.min("received_at") < F.max("received_at")).alias("restated"))
     return days.where(rows_differ("original", "current")).join(restated.where("restated"), ["ticker", "date"], "left").select(

@@ -32,7 +32,7 @@ def test_copies_of_the_bars_make_more_tasks(spark, sf001, monkeypatch, capsys, n
     assert f", {n // 100 + 1})" in _plan(getattr(queries, name)(spark, sf001), capsys)
 
 
-@pytest.mark.parametrize("name, groupings", [("scorecard_by_period", 1)])
+@pytest.mark.parametrize("name, groupings", [("scorecard_by_period", 1), ("restatement_impact", 3)])
 def test_rows_are_dealt_out_before_they_are_grouped_by_ticker_and_day(spark, sf001, monkeypatch, capsys, name, groupings):
     expected = getattr(queries, name)(spark, sf001)
     monkeypatch.setattr(bars, "ROWS_PER_TASK", 500, raising=False)
