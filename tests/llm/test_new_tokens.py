@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bargrade.llm import alignment, infill, queries, sentence_pieces, token_files
-from bargrade.llm.space_chunks import as_written, space_chunks
+from bargrade.llm.chunk_table import LastingChunkTable
+from bargrade.llm.space_chunks import as_written, indexed_chunks, space_chunks
 
 # Made-up texts that could be cut wrongly.
 ODD = ["", None, " ", "  ", "\n", "a", "a\n", "\n\nb", "one\ntwo\nthree", "é漢🙂\U0001F9FF x\n ok \n", "  a  b ", "tab\t x \ty",
@@ -84,6 +85,24 @@ def test_words_equal_the_librarys():
     assert words.segment(keys) == expected
 
 
+def test_chunks_of_many_texts_equal_those_of_each():
+    texts = [*ODD, "a b a", " a", "a ", "a  b", "a\u3000 b c", "a\x1c b", "a\u00a0b c", None, "", "x"]
+    chunks, at, sizes = indexed_chunks(pa.array(texts))
+    found = iter([chunks[i] for i in at])
+    assert [[next(found) for _ in range(n)] for n in sizes] == [space_chunks(t) if t else [] for t in texts]
+
+
+def test_a_full_table_remembers_repeated_chunks():
+    asked = []
+    table = LastingChunkTable(lambda keys: asked.extend(keys) or [[len(k)] * 2 for k in keys], most_ids=7)
+    for texts in ([["a", "bb", "a", "ccc"], ["dddd"]], [["a", "bb"]], [["a", "ccc"]]):
+        chunks = [k for text in texts for k in text]
+        ids, counts = table.encode_indexed(chunks, np.arange(len(chunks)), np.array([len(text) for text in texts]))
+        assert ids.tolist() == [len(k) for text in texts for k in text for _ in range(2)]
+        assert counts.tolist() == [2 * len(text) for text in texts]
+    assert asked == ["a", "bb", "ccc", "dddd", "bb", "ccc"]
+
+
 def test_marked_bytes_against_a_loop():
     rng = np.random.default_rng(3)
     data = rng.choice(np.array([0, 9, 10, 11, 138, 255, 128], np.uint8), 4096)
