@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import uuid
 import zlib
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bargrade.llm import alignment, infill, queries, sentence_pieces, token_files
+from bargrade.llm.arrow import kept_by_workers, text_udf
 from bargrade.llm.chunk_table import LastingChunkTable
 from bargrade.llm.space_chunks import as_written, indexed_chunks, space_chunks
 
@@ -85,11 +87,18 @@ def test_words_equal_the_librarys():
     assert words.segment(keys) == expected
 
 
-def test_chunks_of_many_texts_equal_those_of_each():
-    texts = [*ODD, "a b a", " a", "a ", "a  b", "a\u3000 b c", "a\x1c b", "a\u00a0b c", None, "", "x"]
-    chunks, at, sizes = indexed_chunks(pa.array(texts))
+@pytest.mark.parametrize("before", ["", " "])
+def test_chunks_of_many_texts_equal_those_of_each(before):
+    texts = [*ODD, "a b a", " a", "a ", "a  b", "a\u3000 b c", "a\x1c b", "a\u00a0b c", "\na b", "\u3000a b", None, "", "x"]
+    chunks, at, sizes = indexed_chunks(pa.array(texts), *[True] * len(before))
     found = iter([chunks[i] for i in at])
-    assert [[next(found) for _ in range(n)] for n in sizes] == [space_chunks(t) if t else [] for t in texts]
+    assert [[next(found) for _ in range(n)] for n in sizes] == [space_chunks(before + t) if t else [] for t in texts]
+
+
+def test_workers_keep_what_they_made_from_task_to_task(spark):
+    made = kept_by_workers(lambda: uuid.uuid4().hex)
+    names = text_udf(lambda ids: pa.array([made()] * len(ids)), "string")
+    assert spark.range(0, 64, 1, 64).select(names("id").alias("name")).distinct().count() < 32
 
 
 def test_a_full_table_remembers_repeated_chunks():
