@@ -18,6 +18,9 @@ from bargrade.schemas import BAR_COLS
 PERIOD_MONTHS = {"1mo": 1, "3mo": 3, "6mo": 6, "1y": 12, "2y": 24, "5y": 60, "10y": 120}
 PERIODS = ("1mo", "3mo", "6mo", "1y", "2y", "5y", "10y", "ytd", "max")
 ROWS_PER_TASK = 1 << 16
+LARGE_TASK = 1 << 20  # rows
+# Up to so many tasks, rows are dealt out as they are read; for more, a reading task first gathers and sorts all of its own.
+MOST_DEALT_DIRECTLY = 200
 
 
 def ticker_key(c: str | Column) -> Column:
@@ -51,9 +54,13 @@ def by_ticker_day(rows: DataFrame, n_rows: int) -> DataFrame:
     """``rows``, about ``n_rows`` of them, ready to be grouped by ticker and date in tasks of bounded size.
 
     Grouping sorts what one task holds, both where rows are read and where they arrive. More rows than one task
-    should sort are therefore dealt out before they are grouped, over as many tasks as their number asks for.
+    should sort are therefore dealt out before they are grouped, over as many tasks as their number asks for. Tasks
+    grow up to ``LARGE_TASK`` rows before there are more than ``MOST_DEALT_DIRECTLY``.
     """
-    return rows if n_rows <= ROWS_PER_TASK else rows.repartition(n_rows // ROWS_PER_TASK + 1, "ticker", "date")
+    if n_rows <= ROWS_PER_TASK:
+        return rows
+    tasks = min(n_rows // ROWS_PER_TASK + 1, max(MOST_DEALT_DIRECTLY, n_rows // LARGE_TASK + 1))
+    return rows.repartition(tasks, "ticker", "date")
 
 
 def latest_per_key(rows: DataFrame, keep_received_at: bool = False) -> DataFrame:

@@ -45,6 +45,12 @@ def test_rows_are_dealt_out_before_they_are_grouped_by_ticker_and_day(spark, sf0
     assert_same_frames(found, expected)
 
 
+@pytest.mark.parametrize("n_rows, tasks", [(3 * bars.ROWS_PER_TASK, 4), (400 * bars.ROWS_PER_TASK, 200), (300 << 20, 301)])
+def test_reading_tasks_gather_no_rows_until_there_are_very_many(spark, capsys, n_rows, tasks):
+    rows = spark.createDataFrame([("AAA", 1)], "ticker string, date int")
+    assert f", {tasks})" in _plan(bars.by_ticker_day(rows, n_rows), capsys)
+
+
 def test_rolling_scores_are_computed_in_batches_and_once(spark, sf001, capsys):
     assert _plan(queries.outlier_rows(spark, sf001), capsys).count("ArrowEvalPython") == 1
 
