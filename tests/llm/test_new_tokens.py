@@ -87,6 +87,16 @@ def test_words_equal_the_librarys():
     assert words.segment(keys) == expected
 
 
+def test_parts_of_words_have_the_words_ids():
+    words = token_files.ByteLevelWords(open(vocabulary("byte_bpe_50k.json"), encoding="utf-8").read())
+    assert words.parts("dog.\nThe") == ["dog", " .\n", " The"]
+    # Made-up texts that could be cut wrongly.
+    texts = [*ODD[:19], "dog.\nThe dog, the\nDog's", "a.\r\nb x\n\ny z\n\n", "\nA.\nb", "it'll_do (so)", "x²y.z é́.a", "a\n<|endoftext|>b."]
+    ids, counts = words.table.encode_indexed(*indexed_chunks(pa.array(texts)))
+    expected = [words.library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == [i for x in expected for i in x] and counts.tolist() == list(map(len, expected))
+
+
 @pytest.mark.parametrize("before", ["", " "])
 def test_chunks_of_many_texts_equal_those_of_each(before):
     texts = [*ODD, "a b a", " a", "a ", "a  b", "a\u3000 b c", "a\x1c b", "a\u00a0b c", "\na b", "\u3000a b", None, "", "x"]
